@@ -60,3 +60,36 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A unique catalog identifier, e.g. for a per-run database."""
     return f"{re.sub(r'[^a-z0-9_]', '_', prefix.lower())}_{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs whose pandas functions run on executors call this once per
+    session: the package is zipped into the shared work folder and added
+    with ``addPyFile``.  Where the package is already installed on the
+    cluster this only adds a copy of the same code.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = fresh_path(spark, "pyfiles")
+    local = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "stocklake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("stocklake", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
