@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklake.operators import history, movements, stockouts, warehouse
-from stocklake.session import use_utc
+from stocklake.session import use_utc, work_root
 from stocklake.sources import tables
 
 
@@ -152,8 +152,11 @@ def top_stockout_skus(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 def concurrent_stockouts_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per warehouse part and day, the most SKUs out of stock at one instant."""
     snap = _snap(spark, tables_dir)
+    work_root(spark)
     last_day = F.to_date(snap.select(F.max("update_time")).scalar())
-    return stockouts.concurrent_stockouts_peak(stockouts.restock_times(snap), last_day)
+    # The sweep reads the stock-out table several times; materialize it once.
+    restocks = stockouts.restock_times(snap).checkpoint()
+    return stockouts.concurrent_stockouts_peak(restocks, last_day)
 
 
 # Warehouse reports ---------------------------------------------------------------
