@@ -38,7 +38,7 @@ def test_sku_parts(spark):
 
 
 def test_clean_text_and_whole_numbers(spark):
-    df = spark.createDataFrame([("  OBR ",), ("\ufeffsku",), ("  ",), ("12",), ("-3",), ("+7",),
+    df = spark.createDataFrame([("  OBR\u00a0",), ("\ufeffsku",), ("\u00a0 ",), ("12",), ("-3",), ("+7",),
                                 ("4.5",), ("1,234",), ("99999999999999999999",)], "t string")
     out = df.select(clean_text("t").alias("c"), is_whole_number(clean_text("t")).alias("ok")).collect()
     assert [r.c for r in out[:3]] == ["OBR", "sku", None]

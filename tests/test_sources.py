@@ -9,14 +9,14 @@ from stocklake.sources import requests, sheets
 # comma-only lines.
 PRODUCT_CSV = (
     "\ufeffsku,inventory_quantity,note,,,,,,\r\n"
-    "OBR-1312 ,4,,,,,,,\r\n"
+    "OBR-1312\u00a0,4,,,,,,,\r\n"
     ",,,,,,,,\r\n"
     " KEN-1109 , 16 ,\"recount, shelf 4\",,,,,,\r\n"
     "BEL-0021,\"1,234\",,,,,,,\r\n"
     "BEL-0022,,,,,,,,\r\n"
     ",,,,,,,,\r\n,,,,,,,,"
 )
-WAREHOUSE_CSV = "warehouse_name,warehouse_id,country,,,,,,\nwarehouse_london ,OBR ,united kingdom,,,,,,\n"
+WAREHOUSE_CSV = "warehouse_name,warehouse_id,country,,,,,,\nwarehouse_london\u00a0,OBR\u00a0,united kingdom,,,,,,\n"
 
 
 def exports(spark):
@@ -68,6 +68,6 @@ def test_insert_request_validation(spark):
                                "request_id bigint, batch_id bigint, received_at timestamp, body string")
     out = {r.request_id: r for r in requests.parse_requests(df).collect()}
     assert [out[i].accepted for i in range(len(bodies))] == [True, True, True] + [False] * 7
-    assert out[1].sku == "A-1 " and out[1].inventory_quantity is None
+    assert out[1].sku == "A-1\u00a0" and out[1].inventory_quantity is None
     assert out[1].update_time == dt.datetime(2024, 1, 5, 9, 15, 0, 500000)
     assert out[3].reason == "bad_quantity" and out[6].reason == "unknown_key" and out[7].reason == "bad_sku"
