@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from stocklake.llm.encoding import decode_ids, encode_texts
 from stocklake.llm.language import learn_languages
 from stocklake.llm.mixing import mix_sources
+from stocklake.llm.neighbours import link_embeddings
+from stocklake.llm.ngram_join import join_by_shingles
 from stocklake.llm.packing import read_packed, write_packed
 from stocklake.llm.pseudonyms import pseudonymise
+from stocklake.llm.repeats import remove_repeats
 from stocklake.llm.sharding import assign_shards, rendezvous_shard
 from stocklake.llm.tokens import default_tokenizer
 from stocklake.session import fresh_path, ship_package
@@ -78,3 +81,18 @@ def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     replaced = pseudonymise("text", spark.conf.get("stocklake.pseudonyms.key", "unset"))
     return documents(spark, tables_dir).select("doc_id", replaced.alias("new")).select("doc_id", "new.text", "new.n_replaced")
+
+
+def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies among all documents: nine tenths of their three-word shingles in common."""
+    return join_by_shingles(documents(spark, tables_dir), words=3, percent=90)
+
+
+def link_all_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near duplicates among all embeddings, whatever their labels."""
+    return link_embeddings(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), least=0.9)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 400 bytes or more that also occur elsewhere."""
+    return remove_repeats(documents(spark, tables_dir), span=400)
