@@ -2,15 +2,18 @@
 
 Jobs that write tables, checkpoints or stream state place them under the
 folder named by ``spark.checkpoint.dir``: on a cluster that is a shared
-file system every executor can reach.  Only when the setting is absent
-(a bare local session) is a private folder created and registered.
+file system every executor can reach.  Only a bare local session without
+the setting gets a private folder.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +44,19 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables, checkpoints and state of this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for tables, checkpoints and state of this session.
+
+    Raises ``ValueError`` on a cluster without ``spark.checkpoint.dir``:
+    a folder on one machine would be invisible to the executors.  A purely
+    local session gets a private folder instead.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="stocklake-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stocklake-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -68,28 +76,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Jobs whose pandas functions run on executors call this once per
-    session: the package is zipped into the shared work folder and added
-    with ``addPyFile``.  Where the package is already installed on the
-    cluster this only adds a copy of the same code.
+    Jobs whose Python functions run on executors call this first.  The
+    package is zipped on the driver and handed to ``addPyFile``, which
+    serves it to the executors, once per application.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = fresh_path(spark, "pyfiles")
-    local = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "stocklake.zip")
+    package = Path(__file__).resolve().parent
+    archive = Path(os.path.realpath(tempfile.mkdtemp(prefix="stocklake-py-"))) / "stocklake.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.join("stocklake", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+        for file in package.rglob("*.py"):
+            zf.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
