@@ -6,7 +6,7 @@ it keeps, which are written as Parquet and read again for the next stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklake.llm.encoding import encode_texts
@@ -18,7 +18,10 @@ from stocklake.llm.queries import TOKENIZER
 from stocklake.llm.tokens import default_tokenizer
 from stocklake.session import fresh_path, ship_package
 
-ROW = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text", "source")
+
+def row_key() -> Column:
+    """Names a row by its content; equal rows may stand in for each other."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text", "source")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,9 +32,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with four fifths of their five-word shingles in common, the one with the smallest doc_id stays."""
-    named = docs.select(F.struct("doc_id", ROW.alias("row")).alias("doc_id"), "text")
+    named = docs.select(F.struct("doc_id", row_key().alias("row")).alias("doc_id"), "text")
     kept = join_by_shingles(named, words=5, percent=80).where("doc_id = component_id").select("doc_id.row").distinct()
-    return docs.withColumn("row", ROW).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
+    return docs.withColumn("row", row_key()).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +46,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """As many words as before, with the sources in their target shares; a document comes twice at most."""
-    copies = mix_sources(docs.withColumn("row", ROW), share=1.0).groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    taken = docs.withColumn("row", ROW).dropDuplicates(["row"]).join(copies, "row")
+    copies = mix_sources(docs.withColumn("row", row_key()), share=1.0).groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    taken = docs.withColumn("row", row_key()).dropDuplicates(["row"]).join(copies, "row")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
 
 
