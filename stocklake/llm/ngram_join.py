@@ -24,8 +24,8 @@ from stocklake.session import ship_package, work_root
 
 #: Documents with fewer shingles are joined over all of them, larger ones over a part of the shingles.
 FEW = 100
-#: Tasks among which the documents that meet the same pivots are dealt, and pivots in a bundle.
-SALTS = 16
+#: Documents that meet the same pivots in one task, about; and pivots in a bundle.
+MEETING = 4096
 BUNDLE = 256
 
 
@@ -99,13 +99,14 @@ def _regions(features: DataFrame, percent: int) -> DataFrame:
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds ``shared``, the number of common shingles, to pairs (pivot, doc).
 
-    A pivot's rows are dealt to SALTS tasks, each with its own copy of the
-    pivot's set, and are read one by one.
+    A pivot's rows are dealt out in lots of MEETING, each with its own copy of
+    the pivot's set, and are read one by one.
     """
-    salt = F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int")
-    held = pairs.join(sets, "doc").select("pivot", salt.alias("salt"), "doc", "shingles")
+    lots = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEETING).alias("lots"))
+    pairs = pairs.join(lots, "pivot").select("pivot", "doc", F.pmod(F.xxhash64("doc"), "lots").cast("int").alias("salt"))
+    held = pairs.join(sets, "doc").select("pivot", "salt", "doc", "shingles")
     pivots = (
-        pairs.select("pivot", salt.alias("salt")).distinct()
+        pairs.select("pivot", "salt").distinct()
         .join(sets.select(F.col("doc").alias("pivot"), "shingles"), "pivot")
         .select("pivot", "salt", F.lit(None).cast("long").alias("doc"), "shingles")
     )
@@ -221,12 +222,13 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
     by_distance = Window.partitionBy("region").orderBy("away", "doc")
+    placed = placed.join(placed.groupBy("region").agg(F.ceil(F.count("*") / MEETING).alias("lots")), "region")
     outside = placed.where("group <> region").withColumn("bundle", F.floor((F.row_number().over(by_distance) - 1) / BUNDLE))
     outside = outside.withColumn("bundle", F.xxhash64("region", "bundle")).checkpoint()
     windows = outside.groupBy("region", "bundle").agg((F.min("away") - limit - 1e-9).alias("from"), (F.max("away") + limit + 1e-9).alias("to"))
-    salt = F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int")
+    salt = F.pmod(F.xxhash64("doc"), "lots").cast("int")
     met = placed.join(windows, "region").where("away between `from` and `to`").select("bundle", salt.alias("salt"), F.lit(False).alias("pivot"), "doc")
-    held = outside.select("bundle", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.lit(True).alias("pivot"), "doc")
+    held = outside.select("bundle", F.explode(F.sequence(F.lit(0), F.col("lots").cast("int") - 1)).alias("salt"), F.lit(True).alias("pivot"), "doc")
     return links.union(_links_to_bundles(met.union(held).join(sets, "doc"), percent)).checkpoint()
 
 

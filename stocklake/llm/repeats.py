@@ -87,12 +87,19 @@ def _pack(batches):
         yield packed(rows)
 
 
+def _held(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of the wanted values are among the sorted names."""
+    if not len(names):
+        return np.zeros(len(wanted), bool)
+    return names[np.minimum(np.searchsorted(names, wanted), len(names) - 1)] == wanted
+
+
 def _suspects(text: bytes, marks: list[int], span: int) -> tuple[np.ndarray, np.ndarray]:
     """Where spans begin that may be repeated, and their names."""
     prefix = prefix_hashes(np.frombuffer(text, np.uint8))
     wanted = np.sort(np.array(marks, np.int64).view(np.uint64))
     _, lowest = _marks(prefix, span)
-    at = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, lowest), len(wanted) - 1)] == lowest)
+    at = np.flatnonzero(_held(wanted, lowest))
     return at, stretch_hashes(prefix, at, at + span)
 
 
@@ -167,7 +174,7 @@ def remove_repeats(docs: DataFrame, span: int = 400) -> DataFrame:
                 gone = np.unique(np.concatenate([names[times > 1], *elsewhere]))
                 out = []
                 for text, (at, name) in zip(texts, found, strict=True):
-                    at = at[np.isin(name, gone)]
+                    at = at[_held(gone, name)]
                     depth = np.zeros(len(text) + 1, np.int32)
                     depth[at] += 1
                     depth[at + span] -= 1
