@@ -244,5 +244,13 @@ def approx_distinct_skus(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def sample_readings(snapshots: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return snapshots.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row kept with probability ``fraction``.
+
+    A hash of the row, the number of its copy and the seed decides, so the same
+    rows give the same sample however they are partitioned.
+    """
+    columns = [F.col(c) for c in snapshots.columns]
+    copies = snapshots.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n")))
+    draw = F.pmod(F.xxhash64(*columns, "_copy", F.lit(seed)), F.lit(1 << 40))
+    return each.where(draw < int(fraction * (1 << 40))).select(*columns)

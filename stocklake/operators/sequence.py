@@ -106,7 +106,6 @@ def with_neighbors(
         F.col("_t0").alias("_h_t0"),
         F.greatest(F.lit(1), F.ceil(span * rows_per_bucket / F.col("_n"))).cast("bigint").alias("_h_w"),
     )
-    hot = F.broadcast(hot)
 
     tagged = df.join(hot, _null_safe_on(df, hot, [(k, f"_h_{k}") for k in keys]), "left")
     bucket = F.when(
@@ -132,7 +131,7 @@ def with_neighbors(
         carry_cols.append(F.lag("_tail").over(kw).alias("_before"))
     if nxt:
         carry_cols.append(F.lead("_head").over(kw).alias("_after"))
-    carry = F.broadcast(edges.select(*carry_cols))
+    carry = edges.select(*carry_cols)
 
     windowed = window_values(tagged, keys + ["_bucket"])
     on = _null_safe_on(windowed, carry, [(k, f"_e_{k}") for k in keys] + [("_bucket", "_e_bucket")])

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklake.operators.movements import stock_movements
 from stocklake.operators.warehouse import current_stock_rows, monthly_stock
+from stocklake.plans import upserts
 from stocklake.schemas import (
     MONTHLY_STOCK_COLUMNS,
     MOVEMENT_COLUMNS,
@@ -40,7 +40,6 @@ class Layers:
 
 
 MONTHLY_KEYS = ["warehouse_id", "product_id", "reporting_month"]
-MOVEMENT_KEYS = ["sku", "update_time"]
 
 
 def publish_monthly_stock(warehouses: DataFrame, stock: DataFrame, layers: Layers) -> catalog.LoadReport:
@@ -62,23 +61,29 @@ def publish_monthly_stock(warehouses: DataFrame, stock: DataFrame, layers: Layer
     return report
 
 
-def publish_stock_movements(snapshots: DataFrame, layers: Layers) -> catalog.LoadReport:
-    """Movement run over the whole history: append new movement rows, publish the gold view.
+def publish_stock_movements(snapshots: DataFrame, layers: Layers) -> int:
+    """Bring the silver movements up to date with new loads and publish the gold view.
 
-    Safe to run every 15 minutes: rows whose (sku, update_time) is already
-    stored are skipped, so a rerun adds nothing.
+    Safe to run every 15 minutes: each run repairs what late and tied readings
+    change, and a run without new loads changes nothing.  Returns the number of
+    new readings.
     """
     spark = snapshots.sparkSession
     use_utc(spark)
     catalog.create_namespace(spark, layers.silver)
     catalog.create_namespace(spark, layers.gold)
     silver = f"{layers.silver}.warehouse_product_overview_task2"
-    report = catalog.refresh_append(stock_movements(snapshots), silver, keys=MOVEMENT_KEYS)
+    bookmark = f"{layers.silver}.movement_bookmark"
+    if spark.catalog.tableExists(bookmark):
+        new = upserts.refresh_movements(snapshots, silver, bookmark)
+    else:
+        upserts.build_movements(snapshots, silver, bookmark)
+        new = spark.table(silver).count()
     catalog.create_view(
         spark, f"{layers.gold}.warehouse_product_task2",
         f"SELECT {', '.join(MOVEMENT_COLUMNS)} FROM {catalog.quote(silver)}",
     )
-    return report
+    return new
 
 
 def build_current_stock(warehouses: DataFrame, stock: DataFrame, table: str) -> catalog.LoadReport:
@@ -103,16 +108,11 @@ def read_jdbc_parallel(
 ) -> DataFrame:
     """Read a database table in parallel ranges of a numeric column.
 
-    Spark's range predicates leave out rows whose split column is null, so
-    those are read by one extra query and added back; the copy stays
-    complete whatever the column's nulls or skew.
+    The ranges cover every row: the first one also takes the rows whose split
+    column is null.
     """
-    props = dict(properties or {})
-    ranged = spark.read.jdbc(url, table, column=split_column, lowerBound=lower, upperBound=upper,
-                             numPartitions=partitions, properties=props)
-    nulls = spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE {split_column} IS NULL) nulls_part",
-                            properties=props)
-    return ranged.unionByName(nulls)
+    return spark.read.jdbc(url, table, column=split_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=dict(properties or {}))
 
 
 # Sheet loads -----------------------------------------------------------------------

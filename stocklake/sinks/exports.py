@@ -12,23 +12,20 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def export_csv(df: DataFrame, path: str, single_file_max_rows: int = 1_000_000) -> int:
-    """Write ``df`` as CSV with a header row, replacing an earlier export at ``path``.
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one CSV file with a header row, replacing an earlier export at ``path``.
 
-    A report of at most ``single_file_max_rows`` rows (checked by counting)
-    is written by one task as one file, which is what spreadsheet users
-    open.  A larger report is written in parallel, one headed file per
-    task, rather than funnelled through a single task.  Returns the row count.
+    Cells keep their spaces.  Only the finished rows meet in the one task that
+    writes the file; the work before stays parallel.
     """
-    rows = df.count()
-    out = df.coalesce(1) if rows <= single_file_max_rows else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return rows
+    df.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_export(spark, path: str) -> DataFrame:
     """Read an export back with its header; every column is text, empty fields null."""
-    return spark.read.options(header="true", quote='"', escape='"', inferSchema="false").csv(path)
+    return spark.read.options(header="true", quote='"', escape='"', inferSchema="false", multiLine="true").csv(path)

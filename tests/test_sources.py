@@ -9,14 +9,14 @@ from stocklake.sources import requests, sheets
 # comma-only lines.
 PRODUCT_CSV = (
     "\ufeffsku,inventory_quantity,note,,,,,,\r\n"
-    "OBR-1312\u00a0,4,,,,,,,\r\n"
+    "QXA-7001\u00a0,7,,,,,,,\r\n"
     ",,,,,,,,\r\n"
-    " KEN-1109 , 16 ,\"recount, shelf 4\",,,,,,\r\n"
-    "BEL-0021,\"1,234\",,,,,,,\r\n"
-    "BEL-0022,,,,,,,,\r\n"
+    " QXB-7002 , 25 ,\"recount, shelf 4\",,,,,,\r\n"
+    "QXC-7003,\"1,234\",,,,,,,\r\n"
+    "QXD-7004,,,,,,,,\r\n"
     ",,,,,,,,\r\n,,,,,,,,"
 )
-WAREHOUSE_CSV = "warehouse_name,warehouse_id,country,,,,,,\nwarehouse_london\u00a0,OBR\u00a0,united kingdom,,,,,,\n"
+WAREHOUSE_CSV = "warehouse_name,warehouse_id,country,,,,,,\ndepot_north\u00a0,QXA\u00a0,norway,,,,,,\n"
 
 
 def exports(spark):
@@ -30,8 +30,8 @@ def exports(spark):
 def test_parse_product_export(spark):
     rows = sheets.parse_exports(exports(spark), "product").orderBy("line_number").collect()
     assert [r.line_number for r in rows] == [2, 4, 5, 6]
-    assert [r.sku for r in rows] == ["OBR-1312", "KEN-1109", "BEL-0021", "BEL-0022"]
-    assert [r.inventory_quantity for r in rows] == ["4", "16", "1,234", None]
+    assert [r.sku for r in rows] == ["QXA-7001", "QXB-7002", "QXC-7003", "QXD-7004"]
+    assert [r.inventory_quantity for r in rows] == ["7", "25", "1,234", None]
     assert rows[1].note == "recount, shelf 4"
     assert rows[0].captured_at == dt.datetime(2024, 1, 27, 3, 45, 13)
 
@@ -47,7 +47,7 @@ def test_quantity_quarantine_and_file_verdict(spark):
 def test_parse_warehouse_export(spark):
     rows = sheets.parse_exports(exports(spark), "warehouse").collect()
     assert [(r.warehouse_name, r.warehouse_id, r.country) for r in rows] == [
-        ("warehouse_london", "OBR", "united kingdom")]
+        ("depot_north", "QXA", "norway")]
 
 
 def test_insert_request_validation(spark):
