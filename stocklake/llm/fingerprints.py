@@ -86,7 +86,10 @@ def fingerprint(text: Column | str) -> Column:
 
 def likeness(a: Column | str, b: Column | str) -> Column:
     """Estimated generalised Jaccard similarity of two fingerprints, 0 to 1."""
-    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    at = lambda x, k: F.substring(x, HEX_DIGITS * k + 1, HEX_DIGITS)
-    equal = sum((F.when(at(a, k) == at(b, k), 1).otherwise(0) for k in range(1, SAMPLES)), F.when(at(a, 0) == at(b, 0), 1).otherwise(0))
-    return (equal / float(SAMPLES)).cast("double")
+
+    @F.arrow_udf("double")
+    def alike(x: pa.Array, y: pa.Array) -> pa.Array:
+        samples = [np.frombuffer("".join(c.to_pylist()).encode(), f"S{HEX_DIGITS}").reshape(-1, SAMPLES) for c in (x, y)]
+        return pa.array((samples[0] == samples[1]).mean(axis=1), pa.float64())
+
+    return alike(a, b)
