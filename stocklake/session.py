@@ -72,15 +72,21 @@ def fresh_name(prefix: str) -> str:
 
 _SHIPPED: set[str] = set()
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Jobs whose Python functions run on executors call this first.  The
     package is zipped on the driver and handed to ``addPyFile``, which
-    serves it to the executors, once per application.
+    serves it to the executors, once per application.  Rows then go to Python
+    in batches of 4 MB, unless the session sets another size, so that long
+    texts don't add up in a worker's memory.
     """
     sc = spark.sparkContext
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
     if sc.applicationId in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
