@@ -246,12 +246,16 @@ def join_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     ship_package(docs.sparkSession)
     work_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    features = docs.select("doc_id", _features(words, percent)("text").alias("f")).select("doc_id", "f.*").checkpoint()
+    text_key = F.xxhash64("text").alias("text_key")
+    features = docs.select("doc_id", text_key, _features(words, percent)("text").alias("f")).select("doc_id", "text_key", "f.*").checkpoint()
     members = _regions(features, percent).checkpoint()
-    wanted = members.select(F.col("doc").alias("set_key")).distinct().checkpoint()
+    wanted = (
+        features.join(members.select(F.col("doc").alias("set_key")), "set_key", "left_semi")
+        .groupBy("set_key").agg(F.min("text_key").alias("text_key")).checkpoint()
+    )
     sets = (
-        docs.select("text", _features(words, percent)("text")["set_key"].alias("set_key")).join(wanted, "set_key", "left_semi")
-        .dropDuplicates(["set_key"]).select(F.col("set_key").alias("doc"), _set_bytes(words)("text").alias("shingles")).checkpoint()
+        docs.select(text_key, "text").dropDuplicates(["text_key"]).join(wanted, "text_key")
+        .select(F.col("set_key").alias("doc"), _set_bytes(words)("text").alias("shingles")).checkpoint()
     )
     groups = connected_components(link_sets(members, sets, percent)).withColumnRenamed("node", "set_key")
     slim = features.select("doc_id", F.col("n").alias("n_shingles"), "set_key").join(groups, "set_key", "left")
