@@ -6,17 +6,16 @@ task would carry a large share of the table.  ``with_neighbors`` instead:
 
 1. counts rows per key (a partial aggregate; only one row per key is
    shuffled) and calls a key *hot* when it has more than
-   ``rows_per_bucket`` rows.  There are at most ``N / rows_per_bucket`` hot
-   keys for N rows, so the hot-key table has a proven size bound and is
-   broadcast;
+   ``rows_per_bucket`` rows.  Spark chooses how to join the table of hot
+   keys by its measured size;
 2. splits each hot key into time buckets of about ``rows_per_bucket`` rows
    (bucket = offset of the time from the key's first time, divided by a
    per-key width); other keys keep a single bucket;
 3. runs the window over (key, bucket), so the shuffle is balanced;
 4. repairs the first row of each bucket (its predecessor lives in the
    previous non-empty bucket) and the last row (its successor lives in the
-   next one) from a small table of bucket edges, again of proven size
-   (about one row per ``rows_per_bucket`` input rows), joined by broadcast.
+   next one) from a table of bucket edges, about one row per
+   ``rows_per_bucket`` input rows.
 
 Buckets follow the primary time order, so rows tied in time always share a
 bucket and the tiebreak columns order them as in a plain window.

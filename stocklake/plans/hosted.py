@@ -33,16 +33,15 @@ def handle(event, spark: SparkSession, exports: DataFrame, layers: Layers) -> li
     catalog.create_namespace(spark, layers.bronze)
     reports = []
     wh_table = catalog.create_table(spark, f"{layers.bronze}.warehouse_overview", WAREHOUSE_OVERVIEW)
-    wh = sheets.newest_file(sheets.parse_exports(exports, "warehouse"))
+    wh = sheets.newest_file(sheets.parse_exports(exports, "warehouse"), sheets.passing_files(exports, "warehouse"))
     wh = stamp_if_missing(wh.drop("file_name", "line_number"), F.col("captured_at"))
     reports.append(catalog.load_overwrite(wh.select(*WAREHOUSE_OVERVIEW.fieldNames()), wh_table))
 
     prod_table = catalog.create_table(spark, f"{layers.bronze}.warehouse_product", WAREHOUSE_PRODUCT)
-    checked = sheets.with_file_verdict(sheets.parse_exports(exports, "product"))
-    passing = checked.where("file_passes")
+    passing = sheets.passing_files(exports)
     if passing.isEmpty():
         raise RuntimeError("no product export passes validation; bronze current stock is unchanged")
-    newest = sheets.newest_file(passing.drop("file_passes"))
+    newest = sheets.newest_file(sheets.parse_exports(exports), passing)
     rows = stamp_if_missing(
         newest.select("sku", F.col("inventory_quantity").cast("bigint").alias("inventory_quantity"), "captured_at"),
         F.col("captured_at"),

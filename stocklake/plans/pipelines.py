@@ -16,6 +16,7 @@ from stocklake.plans import upserts
 from stocklake.schemas import (
     MONTHLY_STOCK_COLUMNS,
     MOVEMENT_COLUMNS,
+    SHEET_HISTORY,
     STOCK_SNAPSHOTS,
     WAREHOUSE_OVERVIEW,
     WAREHOUSE_PRODUCT,
@@ -127,11 +128,10 @@ def load_product_sheet(exports: DataFrame, layers: Layers) -> catalog.LoadReport
     use_utc(spark)
     catalog.create_namespace(spark, layers.bronze)
     table = catalog.create_table(spark, f"{layers.bronze}.warehouse_product", WAREHOUSE_PRODUCT)
-    checked = sheets.with_file_verdict(sheets.parse_exports(exports, "product"))
-    passing = checked.where("file_passes").drop("file_passes")
+    passing = sheets.passing_files(exports)
     if passing.isEmpty():
         raise RuntimeError("no product export passes validation; bronze current stock is unchanged")
-    return catalog.load_overwrite(sheets.stock_rows(sheets.newest_file(passing)), table)
+    return catalog.load_overwrite(sheets.stock_rows(sheets.newest_file(sheets.parse_exports(exports), passing)), table)
 
 
 def load_warehouse_sheet(exports: DataFrame, layers: Layers) -> catalog.LoadReport:
@@ -140,7 +140,7 @@ def load_warehouse_sheet(exports: DataFrame, layers: Layers) -> catalog.LoadRepo
     use_utc(spark)
     catalog.create_namespace(spark, layers.bronze)
     table = catalog.create_table(spark, f"{layers.bronze}.warehouse_overview", WAREHOUSE_OVERVIEW)
-    rows = sheets.newest_file(sheets.parse_exports(exports, "warehouse"))
+    rows = sheets.newest_file(sheets.parse_exports(exports, "warehouse"), sheets.passing_files(exports, "warehouse"))
     return catalog.load_overwrite(
         rows.select("warehouse_name", "warehouse_id", "country", rows["captured_at"].alias("update_time")), table
     )
@@ -149,30 +149,24 @@ def load_warehouse_sheet(exports: DataFrame, layers: Layers) -> catalog.LoadRepo
 def append_sheet_history(exports: DataFrame, layers: Layers) -> catalog.LoadReport:
     """Append every passing product export not appended before to the stock history.
 
-    Processed files are remembered in ``processed_exports`` so a rerun
-    skips them; rejected files go to ``rejected_exports`` with the reason.
+    Each row of the history names its file, so rows and the record of what was
+    appended are written as one: a run after a stop, wherever it came, neither
+    repeats nor loses a file.  Lines of rejected files go to
+    ``rejected_exports`` with the reason.
     """
-    from pyspark.sql import functions as F
-
     spark = exports.sparkSession
     use_utc(spark)
     catalog.create_namespace(spark, layers.bronze)
-    history = catalog.create_table(spark, f"{layers.bronze}.warehouse_product_task2", WAREHOUSE_PRODUCT)
-    done_t = f"{layers.bronze}.processed_exports"
+    history = catalog.create_table(spark, f"{layers.bronze}.warehouse_product_task2", SHEET_HISTORY)
     rej_t = f"{layers.bronze}.rejected_exports"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(done_t)} (file_name STRING, captured_at TIMESTAMP, status STRING) USING parquet")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(rej_t)} (file_name STRING, line_number INT, sku STRING, raw_quantity STRING, reason STRING) USING parquet")
-    done = spark.table(done_t).select("file_name")
     scanned = sheets.parse_exports(exports, "product")
-    new = scanned.join(done, "file_name", "left_anti")
-    checked = sheets.with_file_verdict(new)
-    report = catalog.load_append(sheets.stock_rows(checked.where("file_passes")), history)
-    catalog.load_append(sheets.quantity_problems(checked.where(~F.col("file_passes"))), rej_t)
-    verdicts = checked.groupBy("file_name", "captured_at").agg(
-        F.when(F.bool_and("file_passes"), "appended").otherwise("rejected").alias("status")
+    problems = sheets.quantity_problems(scanned)
+    catalog.load_append(problems.join(spark.table(rej_t).select("file_name"), "file_name", "left_anti"), rej_t)
+    new = scanned.join(problems.select("file_name"), "file_name", "left_anti").join(
+        spark.table(history).select("file_name"), "file_name", "left_anti"
     )
-    catalog.load_append(verdicts, done_t)
-    return report
+    return catalog.load_append(new.select("file_name", *sheets.stock_columns()), history)
 
 
 def snapshot_history_table(spark: SparkSession, layers: Layers, name: str = "snapshot_history") -> str:
@@ -244,7 +238,7 @@ def sheet_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all passing product exports to a fresh history table and return it."""
     layers = Layers.fresh()
     append_sheet_history(tables.sheet_exports(spark, tables_dir), layers)
-    return spark.table(f"{layers.bronze}.warehouse_product_task2")
+    return spark.table(f"{layers.bronze}.warehouse_product_task2").drop("file_name")
 
 
 def sheet_export(spark: SparkSession, tables_dir: str) -> DataFrame:

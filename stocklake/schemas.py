@@ -15,6 +15,9 @@ WAREHOUSE_PRODUCT = T.StructType([
     T.StructField("update_time", T.TimestampType()),
 ])
 
+#: Stock rows with the export file each came from.
+SHEET_HISTORY = T.StructType([T.StructField("file_name", T.StringType()), *WAREHOUSE_PRODUCT.fields])
+
 STOCK_SNAPSHOTS = T.StructType([
     T.StructField("sku", T.StringType()),
     T.StructField("inventory_quantity", T.LongType()),

@@ -103,7 +103,7 @@ def refresh_append(df: DataFrame, table: str, keys: list[str] | None = None) ->
     """
     spark = df.sparkSession
     if keys and table_exists(spark, table):
-        stored = spark.table(table).select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+        stored = spark.table(table).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         on = reduce(lambda a, b: a & b, [df[k].eqNullSafe(stored[f"_k_{k}"]) for k in keys])
         df = df.join(stored, on, "left_anti")
     return load_append(df, table)

@@ -98,17 +98,32 @@ def with_file_verdict(scanned: DataFrame) -> DataFrame:
     )
 
 
-def stock_rows(scanned: DataFrame) -> DataFrame:
-    """Validated lines as bronze stock rows stamped with the file's capture time."""
-    return scanned.select(
-        "sku",
+def stock_columns() -> list[Column]:
+    return [
+        F.col("sku"),
         F.col("inventory_quantity").cast("bigint").alias("inventory_quantity"),
         F.col("captured_at").alias("update_time"),
-    )
+    ]
+
+
+def stock_rows(scanned: DataFrame) -> DataFrame:
+    """Validated lines as bronze stock rows stamped with the file's capture time."""
+    return scanned.select(*stock_columns())
+
+
+def passing_files(exports: DataFrame, folder: str = "product") -> DataFrame:
+    """Exports without an invalid quantity (file_name, captured_at), those without data lines included.
+
+    Warehouse exports have no quantities, so all of them pass.
+    """
+    files = exports.where(F.col("file_name").contains(f"/{folder}/")).select("file_name", capture_time("file_name").alias("captured_at"))
+    if folder == "product":
+        files = files.join(quantity_problems(parse_exports(exports, folder)).select("file_name"), "file_name", "left_anti")
+    return files
 
 
-def newest_file(scanned: DataFrame) -> DataFrame:
-    """The rows of the file with the latest capture time (ties: greatest file name)."""
-    latest = scanned.select(F.max(F.struct("captured_at", "file_name")).alias("_m"))
+def newest_file(scanned: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the latest captured of ``files`` (ties: greatest file name); none if it has no data lines."""
+    latest = files.select(F.max(F.struct("captured_at", "file_name")).alias("_m"))
     chosen = latest.select(F.col("_m.file_name").alias("_chosen"))
     return scanned.join(chosen, scanned["file_name"] == chosen["_chosen"], "left_semi")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from stocklake.operators import history, models
 from stocklake.operators.movements import stock_movements
 from stocklake.plans import pipelines, upserts
@@ -82,3 +84,37 @@ def test_risk_model_runs_after_a_load(spark):
     catalog.load_overwrite(examples, catalog.create_table(spark, f"{layers.silver}.examples", examples.schema))
     scored = models.stockout_risk(examples, at(10), at(10), at(17)).collect()
     assert min(r.probability for r in scored if r.label) > max(r.probability for r in scored if not r.label)
+
+
+def product_export(hour, *lines):
+    return (f"exports/product/product_20240101T{hour:02d}0000Z_0000000.csv", "\n".join(["sku,inventory_quantity", *lines]))
+
+
+def test_sheet_history_takes_each_file_once_after_a_stop(spark, monkeypatch):
+    files = [product_export(1, "A-1,5", "A-1,5"), product_export(2, "A-1,many")]
+    layers, append = Layers.fresh(), catalog.load_append
+
+    def stopped(df, table):
+        if table.endswith("task2"):
+            raise InterruptedError
+        return append(df, table)
+
+    monkeypatch.setattr(catalog, "load_append", stopped)
+    with pytest.raises(InterruptedError):
+        pipelines.append_sheet_history(spark.createDataFrame(files, "file_name string, content string"), layers)
+    monkeypatch.undo()
+    written = []
+    for new in ([], [], [product_export(3, "B-1,7")]):
+        files += new
+        written.append(pipelines.append_sheet_history(spark.createDataFrame(files, "file_name string, content string"), layers).rows_written)
+    assert written == [2, 0, 1]
+    assert spark.table(f"{layers.bronze}.rejected_exports").count() == 1
+
+
+def test_newest_export_counts_even_without_lines(spark):
+    files = [product_export(1, "A-1,5"), product_export(2, "A-1,6"), product_export(4, "A-1,many")]
+    layers = Layers.fresh()
+    for new, expected in (([], [6]), ([product_export(3)], [])):
+        files += new
+        pipelines.load_product_sheet(spark.createDataFrame(files, "file_name string, content string"), layers)
+        assert [r.inventory_quantity for r in spark.table(f"{layers.bronze}.warehouse_product").collect()] == expected
