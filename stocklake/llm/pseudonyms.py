@@ -23,6 +23,11 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEX = DIGITS + "abcdef"
 
+#: The usual groupings of card numbers; other numbers may stand right before or after them.
+CARD = (
+    r"\d{13,19}|\d{8}[ -]\d{8}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{3}(?!\w))?"
+    r"|\d{6}(?P=gap)\d{4,5}|\d{4}(?P=gap)\d{5}|\d{3}(?P=gap)\d{3}(?P=gap)\d{3})"
+)
 #: Numbers that stand alone: an address, a date, a phone number, a social security number, an account, a card.
 NUMBERS = re.compile(
     r"(?<![\w.])(?:"
@@ -31,9 +36,22 @@ NUMBERS = re.compile(
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?!\w)"
     r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
+    rf"|(?P<card>{CARD})(?!\w)"
     r")"
 )
+USUAL_CARD = re.compile(rf"(?<![\w.])(?P<card>{CARD})(?!\w)")
+#: Any other grouping counts as a whole only, since parts of number lists pass the card check by chance.
+LOOSE_CARD = re.compile(r"(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 EMAIL = re.compile(r"(?<![\w.%+-])(?P<email>[\w.%+-]+)(?=@[\w-]+(?:\.[\w-]+)+)")
 #: What follows the name of a secret, and cloud access keys, which have a fixed beginning.
 SECRET = re.compile(
@@ -41,6 +59,35 @@ SECRET = re.compile(
 )
 
 
+def beginnings(kind: str, text: str) -> list[str]:
+    """What of a match may be the value, likeliest first: other numbers or words can follow it."""
+    if kind == "card" and re.fullmatch(r"\d{4}(\D\d{4}){3}\D\d{3}", text):
+        return [text[:19], text]
+    if kind == "iban":
+        parts = [text[: m.start()] for m in re.finditer(r" |$", text)]
+        return [x for x in parts if len(x.replace(" ", "")) == IBAN_LENGTHS.get(x[:2])] or [text]
+    return [text]
+
+
+def is_card(text: str) -> bool:
+    digits = re.sub(r"\D", "", text)
+    return card_digit(digits[:-1]) == int(digits[-1])
+
+
+def card_digit(text: str) -> int:
+    """The last digit that makes the number pass the card check."""
+    doubled = "0246813579"
+    digits = re.sub(r"\D", "", text)
+    return -sum(int(doubled[int(d)] if k % 2 == 0 else d) for k, d in enumerate(reversed(digits))) % 10
+
+
+def holds_other_card(text: str) -> bool:
+    """Whether a part of the card number would be taken for a card before the whole."""
+    starts = [m.start() for m in re.finditer(r"(?<!\d)\d", text)]
+    found = [m["card"] for k in starts if (m := USUAL_CARD.match(text, k))]
+    return any(is_card(x) for value in found for x in beginnings("card", value) if x != text)
+
+
 class Pseudonyms:
     """Replaces values under one key; ``backwards`` restores them."""
 
@@ -133,16 +180,28 @@ class Pseudonyms:
         return f"{text[:2]}{98 - remainder(text[:2] + '00' + account):02d}{account}"
 
     def card(self, text: str) -> str | None:
-        """The last digit makes the new number pass the card check."""
-        def check(digits: str) -> int:
-            doubled = "0246813579"
-            return -sum(int(doubled[int(d)] if k % 2 == 0 else d) for k, d in enumerate(reversed(digits))) % 10
-
-        digits = re.sub(r"\D", "", text)
-        if check(digits[:-1]) != int(digits[-1]):
+        """The new number passes the card check too, and no part of it is found before the whole."""
+        if not is_card(text) or holds_other_card(text):
             return None
-        body = self.characters(text[:-1], "card")
-        return body + str(check(re.sub(r"\D", "", body)))
+        while True:
+            body = self.characters(text[:-1], "card")
+            text = body + str(card_digit(body))
+            if not holds_other_card(text):
+                return text
+
+    def numbers(self, text: str, form: re.Pattern) -> tuple[list[str], int]:
+        """The text in pieces, every second one a pseudonym; the search goes on behind the first group of what fails its check."""
+        pieces, done, at = [], 0, 0
+        while match := form.search(text, at):
+            kind = next(k for k, v in match.groupdict().items() if v is not None and k != "gap")
+            for value in beginnings(kind, match[kind]):
+                if (pseudonym := getattr(self, kind)(value)) is not None:
+                    pieces += [text[done : match.start()], pseudonym]
+                    done = at = match.start() + len(value)
+                    break
+            else:
+                at = match.end() if form is LOOSE_CARD else re.compile(r"\W*\w+").match(text, match.start()).end()
+        return [*pieces, text[done:]], len(pieces) // 2
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values they replace."""
@@ -161,7 +220,13 @@ class Pseudonyms:
             text = EMAIL.sub(new, text)
         if "=" in text or ":" in text or "AKIA" in text:
             text = SECRET.sub(new, text)
-        return NUMBERS.sub(new, text), found
+        pieces, more = self.numbers(text, NUMBERS)
+        found += more
+        for k in range(0, len(pieces), 2):
+            if len(pieces[k]) > 12:
+                rest, more = self.numbers(pieces[k], LOOSE_CARD)
+                pieces[k], found = "".join(rest), found + more
+        return "".join(pieces), found
 
 
 def pseudonymise(text: Column | str, key: str, backwards: bool = False) -> Column:
@@ -170,7 +235,8 @@ def pseudonymise(text: Column | str, key: str, backwards: bool = False) -> Colum
     Replaced are valid card numbers, IBANs, social security numbers, phone
     numbers, IPv4 addresses, dates from 1900 to 2099, names of mail addresses, cloud
     access keys and secrets that follow a word such as ``token =``.  Numbers that fail
-    their check are left as they are.
+    their check are left as they are.  A card number in an unusual grouping is
+    found only if no other digits adjoin it.
     """
 
     @F.arrow_udf("text string, n_replaced int")

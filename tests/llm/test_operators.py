@@ -131,6 +131,23 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert [r[0] for r in rows] == [new, None, ""]
 
 
+@pytest.mark.parametrize("value, before, after", [
+    # made-up numbers that pass their checks
+    ("4111 1111 1111 1111", "", " 12/27"),
+    ("4111 1111 1111 1111", "", " 97.51.17.173"),
+    ("4111 1111 1111 1111", "12 ", " 123"),
+    ("3782 822463 10005", "No. 7 ", " 12"),
+    ("4111-1111-1111-1111", "", " 5500 0000 0000 0004"),
+    ("AT61 1904 3002 3457 3201", "", " EUR"),
+    ("AT611904300234573201", "EU12 ", " 4111 1111 1111 1111"),
+])
+def test_numbers_are_found_beside_others(value, before, after):
+    for key in map(str, range(40)):
+        new, found = Pseudonyms(key).replace(before + value + after)
+        others = Pseudonyms(key).replace(after)
+        assert new == before + Pseudonyms(key).replace(value)[0] + others[0] and value not in new and found == 1 + others[1]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     rows = [(k, " ".join("".join(rng.choices(letters, k=5)) for _ in range(30)), lang, "s", "x") for k in range(60) for lang, letters in (("a", "abcdeé"), ("b", "cdefgh"))]
