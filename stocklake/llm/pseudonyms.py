@@ -28,12 +28,18 @@ CARD = (
     r"\d{13,19}|\d{8}[ -]\d{8}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?:(?P=gap)\d{3}(?!\w))?"
     r"|\d{6}(?P=gap)\d{4,5}|\d{4}(?P=gap)\d{5}|\d{3}(?P=gap)\d{3}(?P=gap)\d{3})"
 )
+#: An international phone number in any grouping, up to an address, a date or a card behind it.
+PHONE = r"\+\d++(?!\w)(?:(?:[.-]| (?!(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d|\d\d[./]\d\d[./]\d{4}|\d{4}[ -]\d{4}[ -]\d{4}))?(?:\(\d++\)|\(?\d++(?!\w)\)?))*+"
+#: The country code, and a zero in brackets that is not dialled from abroad.
+COUNTRY_CODE = re.compile(r"\+(?:\d{1,3}(?!\d)|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?|")
+#: Most digits after the country code, where it is not 10.
+PHONE_DIGITS = {"+31": 9, "+32": 9, "+33": 9, "+34": 9, "+41": 9, "+45": 8, "+47": 8, "+48": 9, "+61": 9, "+65": 8} | dict.fromkeys(("+39", "+49", "+54", "+55", "+86"), 11) | dict.fromkeys(("+43", "+62", "+358"), 12)
 #: Numbers that stand alone: an address, a date, a phone number, a social security number, an account, a card.
 NUMBERS = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w)"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
+    r"|(?P<date>\d{4}-\d\d-\d\d(?=[Tt]\d\d)|(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w))"
+    rf"|(?P<phone>{PHONE}|\(\d{{3}}\) ?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}})(?!\w)"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?!\w)"
     r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     rf"|(?P<card>{CARD})(?!\w)"
@@ -63,9 +69,16 @@ def beginnings(kind: str, text: str) -> list[str]:
     """What of a match may be the value, likeliest first: other numbers or words can follow it."""
     if kind == "card" and re.fullmatch(r"\d{4}(\D\d{4}){3}\D\d{3}", text):
         return [text[:19], text]
+    if kind == "phone" and text[0] == "+":
+        code = COUNTRY_CODE.match(text).group()
+        most = PHONE_DIGITS.get(re.match(r"\+\d+", code).group(), 10)
+        ends = [(m.end(), len(re.sub(r"\D", "", text[len(code) : m.end()]))) for m in re.finditer(r"\d(?!\d)", text) if m.end() > len(code)]
+        usual = re.match(r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)", text)
+        end = max([k for k, n in ends if n <= most] + [usual.end() if usual else 0] + [k for k, n in ends[:1] if n <= 13])
+        return [text[:end]] if len(re.sub(r"\D", "", text[:end])) >= 9 else []
     if kind == "iban":
         parts = [text[: m.start()] for m in re.finditer(r" |$", text)]
-        return [x for x in parts if len(x.replace(" ", "")) == IBAN_LENGTHS.get(x[:2])] or [text]
+        return [x for x in parts if len(x.replace(" ", "")) == IBAN_LENGTHS.get(x[:2]) and x != text] + [text]
     return [text]
 
 
@@ -157,7 +170,7 @@ class Pseudonyms:
 
     def phone(self, text: str) -> str | None:
         """The country code stays."""
-        kept = re.match(r"\+\d{1,3}(?=\D)|", text).group()
+        kept = COUNTRY_CODE.match(text).group()
         return kept + self.characters(text[len(kept) :], "phone")
 
     def ssn(self, text: str) -> str | None:

@@ -148,6 +148,21 @@ def test_numbers_are_found_beside_others(value, before, after):
         assert new == before + Pseudonyms(key).replace(value)[0] + others[0] and value not in new and found == 1 + others[1]
 
 
+@pytest.mark.parametrize("value, after", [
+    # made-up dates and phone numbers
+    ("2024-01-05", "T10:00:00"), ("2024-01-05", "T10:00:00Z"), ("2024-01-05", " 10:00"),
+    ("+44 20 7946 0958", ""), ("+33 1 23 45 67 89", " 12"), ("+44 (0)20 7946 0958", ", ext. 3"), ("+442079460958", ""),
+    ("+49 170 12 34 567", " 97.51.17.173"), ("+47 22 12 34 56", " 10.1.2.3"), ("+1 (202) 555-0143", " 4111 1111 1111 1111"), ("+33.1.23.45.67.89", "."),
+])
+def test_dates_and_phone_numbers_in_common_forms(value, after):
+    for key in map(str, range(40)):
+        new, found = Pseudonyms(key).replace(value + after)
+        alone, (others, more) = Pseudonyms(key).replace(value)[0], Pseudonyms(key).replace(after)
+        assert new == alone + others and alone != value and found == 1 + more
+        assert re.sub(r"\d", "0", alone) == re.sub(r"\d", "0", value) and alone[:3] == value[:3] or value[0] != "+"
+        assert Pseudonyms(key, backwards=True).replace(new)[0] == value + after
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     rows = [(k, " ".join("".join(rng.choices(letters, k=5)) for _ in range(30)), lang, "s", "x") for k in range(60) for lang, letters in (("a", "abcdeé"), ("b", "cdefgh"))]
