@@ -18,6 +18,10 @@ from stocklake.llm.queries import TOKENIZER
 from stocklake.llm.tokens import default_tokenizer
 from stocklake.session import fresh_path, ship_package
 
+#: Twice the spread that chance gives the cosine of unrelated texts in 1024 dimensions.
+LEAST_SCORE = 0.06
+SHORT = 100
+
 
 def row_key() -> Column:
     """Names a row by its content; equal rows may stand in for each other."""
@@ -25,9 +29,19 @@ def row_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without any letter, null and empty texts included; fills in missing languages."""
-    found = docs.withColumn("found", learn_languages(docs).predict("text")["lang_pred"])
-    return found.where(F.col("found") != UNKNOWN).withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
+    """Every document gets the language its text is in; those without a letter or unlike every language are dropped.
+
+    A text is unlike a language if its score is below ``LEAST_SCORE``; one of fewer
+    than ``SHORT`` characters is too short to tell, and stays.  If no document has a
+    language to learn from, all with a letter stay, as undetermined.
+    """
+    profiles = learn_languages(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(UNKNOWN))
+    # a filter is not moved below explode, where it would predict a second time
+    found = docs.withColumn("found", F.explode(F.array(profiles.predict("text"))))
+    known = (F.col("found.lang_pred") != UNKNOWN) & ((F.col("found.score") >= LEAST_SCORE) | (F.length("text") < SHORT))
+    return found.where(known).withColumn("lang", F.col("found.lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
