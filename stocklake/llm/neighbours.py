@@ -3,6 +3,10 @@
 Every tree splits the vectors at the median of a random projection, again and
 again, until few are left together.  A vector close to a split goes to both
 sides.  All vectors of a leaf are compared, and links found in any tree count.
+
+Each split may part a pair in one tree, so deeper forests get more trees.  A node
+whose vectors are mostly near each other is not split: every split would part
+many links there, so it becomes a leaf of any size.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from stocklake.session import ship_package, work_root
 
 LEAF = 400
 BLOCK = 1000
+#: Unused directions in which the spread of a node is measured.
+SPREAD = 4
 
 
 def _projections(trees: int, levels: int):
@@ -79,7 +85,8 @@ def link_embeddings(vectors: DataFrame, least: float = 0.9, trees: int = 10) ->
     reach, and kept marks the row that has it.  Vectors that are null, empty or
     zero, or hold null or non-finite numbers, are linked with nothing.  Equal vectors
     take part as one, and leaves that cannot be split further are compared in
-    blocks, so large groups of copies meet in no single task.
+    blocks, so large groups of copies meet in no single task.  ``trees`` is their
+    number for a table of one leaf; each doubling of the table adds one.
     """
     ship_package(vectors.sparkSession)
     work_root(vectors.sparkSession)
@@ -89,22 +96,25 @@ def link_embeddings(vectors: DataFrame, least: float = 0.9, trees: int = 10) ->
     rows = vectors.select("vec_id", F.when(sound, F.xxhash64("embedding", F.lit(1))).alias("row"), F.when(sound, parts).alias("vector")).checkpoint()
     distinct = rows.where("row is not null").groupBy("row").agg(F.count("*").alias("copies"), F.first("vector").alias("vector")).checkpoint()
 
-    levels = max(1, (max(1, distinct.count()) // LEAF).bit_length() + 3)
+    doublings = (distinct.count() // LEAF).bit_length()
+    levels, trees = doublings + 3, trees + doublings
     margin = 0.35 * (2 - 2 * least) ** 0.5
-    open_rows = distinct.select("row", F.sqrt(F.size("vector")).alias("scale"), F.posexplode(_projections(trees, levels)("vector")).alias("tree", "at"))
+    open_rows = distinct.select("row", F.sqrt(F.size("vector")).alias("scale"), F.posexplode(_projections(trees, levels + SPREAD)("vector")).alias("tree", "at"))
     open_rows = open_rows.select("row", "scale", "at", F.xxhash64("tree", "scale").alias("node"), F.lit(1 << 60).alias("before")).checkpoint()
     leaves = None
     for level in range(levels + 1):
-        nodes = open_rows.groupBy("node").agg(F.count("*").alias("size"), F.percentile_approx(F.col("at")[min(level, levels - 1)], 0.5).alias("middle"))
+        # the sum of the variances in all dimensions, which is 1 less the mean cosine of two vectors
+        spread = sum(F.var_pop(F.col("at")[k]) for k in range(SPREAD)) / SPREAD * F.first("scale") ** 2
+        nodes = open_rows.groupBy("node").agg(F.count("*").alias("size"), F.percentile_approx(F.col("at")[0], 0.5).alias("middle"), spread.alias("spread"))
         placed = open_rows.join(nodes, "node")
-        done = (F.col("size") <= LEAF) | (F.col("size") > 0.85 * F.col("before")) | F.lit(level == levels)
+        done = (F.col("size") <= LEAF) | (F.col("size") > 0.85 * F.col("before")) | (F.col("spread") <= 2 * (1 - least)) | F.lit(level == levels)
         ended = placed.where(done).select("row", F.col("node").alias("leaf"), "size")
         leaves = ended if leaves is None else leaves.union(ended)
         if level < levels:
-            off = (F.col("at")[level] - F.col("middle")) * F.col("scale")
+            off = (F.col("at")[0] - F.col("middle")) * F.col("scale")
             sides = F.array(F.when(off <= margin, F.lit(0)), F.when(off >= -margin, F.lit(1)))
             open_rows = placed.where(~done).withColumn("side", F.explode(F.filter(sides, lambda x: x.isNotNull()))).select(
-                "row", "scale", "at", F.xxhash64("node", "side").alias("node"), F.col("size").alias("before")
+                "row", "scale", F.slice("at", 2, levels + SPREAD).alias("at"), F.xxhash64("node", "side").alias("node"), F.col("size").alias("before")
             ).checkpoint()
     leaves = leaves.checkpoint()
 

@@ -88,6 +88,18 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("size", [2000, 6000])
+def test_links_of_a_large_loose_group_are_found(spark, size):
+    rng = np.random.default_rng(size)
+    group = rng.standard_normal(64) + rng.standard_normal((size, 64)) / 3  # a mean cosine of 0.9
+    unit = np.concatenate([group, rng.standard_normal((size, 64))])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.9).sum(1) - 1
+    rows = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    found = link_embeddings(rows).toPandas().sort_values("vec_id")["n_links"].to_numpy()
+    assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum()
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame(corpus(4, 40), DOCS)
     found = mix_sources(docs).toPandas()
