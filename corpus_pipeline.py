@@ -59,8 +59,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """As many words as before, with the sources in their target shares; a document comes twice at most."""
-    copies = mix_sources(docs.withColumn("row", row_key()), share=1.0).groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    """One and a half times as many words as before, with the sources in their target shares; a document comes twice at most."""
+    copies = mix_sources(docs.withColumn("row", row_key())).groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
     taken = docs.withColumn("row", row_key()).dropDuplicates(["row"]).join(copies, "row")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
 

@@ -25,3 +25,9 @@ def test_language_stage_keeps_documents_without_any_label(spark):
     rows = [(1, "some words", None, "s", 1), (2, "12 %", None, "s", 1), (3, None, None, "s", 1)]
     found = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()
     assert [(r.doc_id, r.lang) for r in found] == [(1, "und")]
+
+
+def test_source_mix_takes_half_as_many_words_again(spark):
+    rows = [(k, made_up("abcde", k, 20), "a", f"s{k % 3}", 1) for k in range(120)]
+    found = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert len(found) == 180 and len({r.doc_id for r in found}) > 90
