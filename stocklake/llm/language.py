@@ -110,15 +110,15 @@ class LanguageProfiles:
 def learn_languages(docs: DataFrame, max_per_language: int = 4000, dimensions: int = 1024) -> LanguageProfiles:
     """Prototypes from rows with text and lang; other columns are ignored.
 
-    At most about ``max_per_language`` texts of each language are read, chosen
+    At most about ``max_per_language`` different texts of each language are read, chosen
     by a hash of the text, so the sample has a fixed bound at any input size.
-    Every text counts alike, however long.
+    Every text counts alike, however long and however often it occurs.
     """
     ship_package(docs.sparkSession)
     labelled = docs.where("text is not null and lang is not null").select("lang", "text")
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(float(max_per_language << 20)) / F.col("n")
-    sample = labelled.join(counts, "lang").where(share).select("lang", "text").repartition(24)
+    sample = labelled.join(counts, "lang").where(share).select("lang", "text").distinct().repartition(24)
 
     def summed(batches):
         vectors, sums = letters(dimensions), {}

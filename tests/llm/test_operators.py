@@ -184,6 +184,11 @@ def test_languages_are_told_apart(spark):
     assert all(r.lang == r.found for r in found)
 
 
+def test_a_language_of_many_copies_is_learned(spark):
+    rows = [(k, f"abc{'abcde'[k % 5]} cab", "a", "s", "x") for k in range(3000)] + [(k, "xyz zyx", "b", "s", "x") for k in range(3)]
+    assert learn_languages(spark.createDataFrame(rows, DOCS), max_per_language=5).languages == ("a", "b")
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     assert not join_by_shingles(none).collect() and not remove_repeats(none).collect() and not mix_sources(none).collect()
