@@ -112,6 +112,12 @@ def test_mix_meets_its_targets(spark):
     assert found[key].sort_values(key).values.tolist()[:100] == again[key].sort_values(key).values.tolist()[:100]
 
 
+def test_mix_takes_documents_by_their_weight(spark):
+    docs = spark.createDataFrame([(f"text {k}", "s", 3 if k % 2 else 1) for k in range(800)], "text string, source string, w long")
+    taken = mix_sources(docs, share=0.5, weight="w").toPandas().groupby("w")["copies"].mean()
+    assert abs(taken[3] - 0.75) < 0.08 and abs(taken[1] - 0.25) < 0.08
+
+
 def test_shards_have_gapless_slots_and_few_moves(spark):
     docs = spark.createDataFrame(corpus(), DOCS)
     before, after = (assign_shards(docs, "doc_id", [1.0] * n).collect() for n in (4, 5))
