@@ -7,6 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklake.llm.alignment import align_texts
 from stocklake.llm.encoding import decode_ids, encode_texts
 from stocklake.llm.language import learn_languages
 from stocklake.llm.mixing import mix_sources
@@ -15,12 +16,14 @@ from stocklake.llm.ngram_join import join_by_shingles
 from stocklake.llm.packing import read_packed, write_packed
 from stocklake.llm.pseudonyms import pseudonymise
 from stocklake.llm.repeats import remove_repeats
+from stocklake.llm.scoring import score_texts
 from stocklake.llm.sharding import assign_shards, rendezvous_shard
 from stocklake.llm.tokens import default_tokenizer
 from stocklake.session import fresh_path, ship_package
 
 SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -96,3 +99,15 @@ def link_all_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without passages of 400 bytes or more that also occur elsewhere."""
     return remove_repeats(documents(spark, tables_dir), span=400)
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents, by a model of nine tenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    scores = score_texts(documents(spark, tables_dir), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model meet in every document."""
+    return align_texts(documents(spark, tables_dir), default_tokenizer(BYTE_LEVEL), default_tokenizer(PIECES))
