@@ -30,7 +30,7 @@ PLACE = np.zeros(256, np.int64)
 PLACE[[*range(0x61, 0x7B), *range(0xC0, 0x100)]] = np.arange(90)
 CAPITALS = {c: c + 32 for c in range(65, 91)}
 MOST_COUNTED = 300_000
-#: Words whose counts decide on the cuts near the root, at most; words in a task's tree, about; and words compared at once.
+#: Words whose counts decide on the cuts near the root, about; words in a task's tree, about; and words compared at once.
 SAMPLE = 1 << 16
 TREE_WORDS = 1 << 13
 LEAF_WORDS = 32
@@ -160,11 +160,12 @@ def near_words(words: DataFrame) -> DataFrame:
     ship_package(spark)
     latin = words.select(F.encode("word", "ISO-8859-1").alias("word"), "n")
     total = words.count()
-    sample = [bytes(r.word) for r in latin.orderBy(F.xxhash64("word")).limit(SAMPLE).collect()]
+    sampled = F.pmod(F.xxhash64("word"), F.lit(1 << 40)) < int(min(1, SAMPLE / max(total, 1)) * (1 << 40))
+    sample = [bytes(r.word) for r in latin.where(sampled).select("word").collect()]
     by_length: dict[int, list[bytes]] = {}
     for word in sample:
         by_length.setdefault(len(word), []).append(word)
-    trees = {length: grow_tree(letter_counts(_codes(some)), max(4, TREE_WORDS * len(sample) / total), []) for length, some in by_length.items()}
+    trees = {length: grow_tree(letter_counts(_codes(some)), max(4, TREE_WORDS * len(sample) / max(total, 1)), []) for length, some in by_length.items()}
 
     def dealt(batches):
         for batch in batches:
