@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stocklake.llm.blocks import grow, shrink
+from stocklake.llm.text import text_slices
 from stocklake.session import fresh_path, ship_package, work_root
 
-PIECE_TOKENS = 1 << 20
-MOST_WORDS = 400_000
+PIECE_TOKENS = 1 << 18
+MOST_WORDS = 250_000
 #: A space between two other characters; neither tokenizer joins what stands on its two sides.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -50,23 +51,41 @@ class Words(dict):
         self.tokens, self.encode = tokens, encode
         self.lengths = np.array([len(t) for t in tokens])
 
-    def ids(self, text: str) -> bytes | None:
+    def ids(self, text: str) -> np.ndarray | None:
         """Ids of a space and the text; none if the tokens' bytes are others."""
         ids = self.encode(text)
         same = b"".join([self.tokens[i] for i in ids]) == b" " + text.encode()
-        return np.array(ids, "<u4").tobytes() if same else None
+        return np.array(ids, "<u4") if same else None
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes words without white space at their ends as one text, which is cut again where they meet."""
+        ids = self.ids(" ".join(words)) if words else None
+        if ids is not None:
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([1 + len(w.encode()) for w in words])) + 1
+            held, ends = ids.tobytes(), (4 * ends).tolist()
+            self.update(zip(words, [held[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], strict=True))
+        elif len(words) > 1:
+            self.learn(words[: len(words) // 2])
+            self.learn(words[len(words) // 2 :])
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        ids = self[word] = self.ids(word)
-        return ids
+        ids = self.ids(word)
+        self[word] = None if ids is None else ids.tobytes()
+        return self[word]
 
-    def text(self, text: str, words: list[str]) -> bytes | None:
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except TypeError:  # a word's tokens have other bytes
-            return self.ids(text)
+    def texts(self, texts: list[str], words: list[list[str]]) -> list[bytes]:
+        """Ids of each text, given its words; those of a text with other bytes are empty."""
+        if len(self) > MOST_WORDS:
+            self.clear()
+        self.learn([w for w in set().union(*words) if w not in self and w and not w[0].isspace() and not w[-1].isspace()])
+        out = []
+        for text, parts in zip(texts, words, strict=True):
+            try:
+                out.append(b"".join(map(self.__getitem__, parts)))
+            except TypeError:  # a word's tokens have other bytes
+                ids = self.ids(text)
+                out.append(b"" if ids is None else ids.tobytes())
+        return out
 
 
 def byte_level_words(spec: str) -> Words:
@@ -123,39 +142,24 @@ def _next_common(a: np.ndarray, b: np.ndarray, i: int, j: int) -> tuple[int, int
         width *= 2
 
 
-def align_texts(docs: DataFrame, byte_level: str, pieces: str, with_groups: bool = False) -> DataFrame:
-    """The tokens of two tokenizers, aligned text by text and counted over all texts.
+def _slices(batches):
+    """The doc_ids and texts of a megabyte of whole texts at a time."""
+    for batch in batches:
+        at = 0
+        for data, bounds in text_slices(batch["text"]):
+            raw, bounds = data.tobytes(), bounds.tolist()
+            yield batch["doc_id"].slice(at, len(bounds) - 1), [raw[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            at += len(bounds) - 1
 
-    ``byte_level`` is a byte-level tokenizer's file for the tokenizers library,
-    ``pieces`` a sentencepiece model; the driver reads both.  A space is put before
-    each text, and special tokens are plain text.
-
-    A group is closed where tokens of both end at the same byte, and there the two
-    tokens are linked.  Returns a row for each row: doc_id, n_a, n_b (tokens),
-    n_groups, n_links, n_best (links whose pair of ids is linked most often in the
-    corpus among the pairs of its second id), count_sum (how often the links' pairs
-    are linked in the corpus) and groups_sha256, the digest of the groups written as
-    ``a1,a2|b1;a3|b2,b3``.  ``with_groups`` adds this text as the column groups.
-
-    Null and empty texts, and those whose tokens have other bytes than the text, have
-    no tokens, and an empty digest.  Other columns are not read.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    work_root(spark)
-    spec, model = Path(byte_level).read_text(encoding="utf-8"), Path(pieces).read_bytes()
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
+def _aligner(spec: str, model: bytes, with_groups: bool):
     def aligned(batches):
         first, second, signs, sign_lengths = _both(spec, model)
         task, made, rows = TaskContext.get().partitionId() << 32, 0, 0
-        for batch in batches:
-            ids_a, ids_b = [], []
-            for text in batch["text"].to_pylist():
-                words = (LONE_SPACE.split(text) if "  " in f" {text} " else text.split(" ")) if text else []
-                a, b = first.text(text, words) if text else None, second.text(text, words) if text else None
-                ids_a.append(a if a and b else b"")
-                ids_b.append(b if a and b else b"")
+        for names, texts in _slices(batches):
+            words = [(LONE_SPACE.split(t) if "  " in f" {t} " else t.split(" ")) if t else [] for t in texts]
+            both = zip(first.texts(texts, words), second.texts(texts, words), strict=True)
+            ids_a, ids_b = zip(*[x if all(x) else (b"", b"") for x in both], strict=True)
             n_a, n_b = (np.array([len(x) // 4 for x in ids], np.int64) for ids in (ids_a, ids_b))
             a, b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in (ids_a, ids_b))
             ends_a, ends_b = np.cumsum(first.lengths[a]), np.cumsum(second.lengths[b])
@@ -192,7 +196,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str, with_groups: bool
                     digest, start = hashlib.sha256() if d < stop else digest, end
                 pairs, which, times = np.unique(a[i0:i1][last_a] << 32 | b[j0:j1][last_b], return_inverse=True, return_counts=True)
                 columns = {
-                    "ids": batch["doc_id"].take(pa.array(mine)), "rows": pa.array(task + rows + mine, pa.int64()), "n_a": pa.array(n_a[mine]), "n_b": pa.array(n_b[mine]),
+                    "ids": names.take(pa.array(mine)), "rows": pa.array(task + rows + mine, pa.int64()), "n_a": pa.array(n_a[mine]), "n_b": pa.array(n_b[mine]),
                     "links": pa.array(links), "digests": pa.array(digests, pa.string()), "texts": pa.array(texts, pa.binary()), "pairs": pa.array(pairs), "times": pa.array(times),
                 }
                 lists = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in columns.items()}
@@ -200,9 +204,35 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str, with_groups: bool
                 made, doc, i0, j0 = made + 1, stop, i1, j1
             rows += len(n_a)
 
+    return aligned
+
+
+def align_texts(docs: DataFrame, byte_level: str, pieces: str, with_groups: bool = False) -> DataFrame:
+    """The tokens of two tokenizers, aligned text by text and counted over all texts.
+
+    ``byte_level`` is a byte-level tokenizer's file for the tokenizers library,
+    ``pieces`` a sentencepiece model; the driver reads both.  A space is put before
+    each text, and special tokens are plain text.
+
+    A group is closed where tokens of both end at the same byte, and there the two
+    tokens are linked.  Returns a row for each row: doc_id, n_a, n_b (tokens),
+    n_groups, n_links, n_best (links whose pair of ids is linked most often in the
+    corpus among the pairs of its second id), count_sum (how often the links' pairs
+    are linked in the corpus) and groups_sha256, the digest of the groups written as
+    ``a1,a2|b1;a3|b2,b3``.  ``with_groups`` adds this text as the column groups.
+
+    Null and empty texts, and those whose tokens have other bytes than the text, have
+    no tokens, and an empty digest.  Other columns are not read.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    work_root(spark)
+    spec, model = Path(byte_level).read_text(encoding="utf-8"), Path(pieces).read_bytes()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
     path = fresh_path(spark, "aligned")
     docs.select("doc_id", "text").mapInArrow(
-        aligned, f"piece long, ids array<{kind}>, rows array<long>, n_a array<long>, n_b array<long>, links array<long>, "
+        _aligner(spec, model, with_groups), f"piece long, ids array<{kind}>, rows array<long>, n_a array<long>, n_b array<long>, links array<long>, "
         "digests array<string>, texts array<binary>, pairs array<long>, times array<long>, which binary"
     ).write.parquet(path)
     parts = spark.read.parquet(path)
