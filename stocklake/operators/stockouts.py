@@ -193,3 +193,39 @@ def concurrent_stockouts_peak(restocks: DataFrame, last_day: Column) -> DataFram
         end_level.cast("bigint").alias("peak_out"),
     ).withColumn("peak_at", F.col("day").cast("timestamp"))
     return event_days.unionByName(gap_days).where(F.col("peak_out") > 0)
+
+
+def restock_forecast_by_hour(restocks: DataFrame, now: Column) -> DataFrame:
+    """When SKUs that are out of stock now can be expected back, by their warehouse's usual hours.
+
+    The chance of an hour of day is the number of restocks in it over the number of
+    clock hours at that hour of day in which a SKU of the warehouse was out.  Open
+    stock-outs count up to ``now``.  A SKU still out is restocked in each later hour
+    with that hour's chance.  Since the chances repeat every 24 hours, the mean wait is
+    the sum of the chances of being out still after 0 to 23 hours, divided by the
+    chance of a restock within 24 hours.
+
+    Returns a row for each open stock-out: sku, out_at, past_restocks (of the
+    warehouse), expected_hours and expected_restock_at, both null without any.
+    """
+    hour = lambda at: F.floor(F.unix_seconds(at) / 3600)
+    rows = restocks.select("sku", "out_at", "restocked_at", warehouse_part("sku").alias("warehouse"))
+    spans = rows.groupBy("warehouse", hour(F.col("out_at")).alias("first"), hour(F.col("restocked_at")).alias("back")).agg(F.count("*").alias("times"))
+    spans = spans.withColumn("hours", F.coalesce("back", hour(now)) - F.col("first") + 1)
+    at_hour = spans.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    touched = F.floor((F.col("hours") + 23 - F.pmod(F.col("hour") - F.col("first"), F.lit(24))) / 24)
+    here = F.col("back").isNotNull() & (F.pmod(F.col("back"), F.lit(24)) == F.col("hour"))
+    chances = at_hour.groupBy("warehouse", "hour").agg(F.sum(touched * F.col("times")).alias("out"), F.coalesce(F.sum(F.when(here, F.col("times"))), F.lit(0)).alias("back"))
+
+    ahead = F.pmod(F.col("hour") - hour(now) - 1, F.lit(24))  # hours from the one after now
+    stays = F.when(F.col("out") > 0, 1 - F.col("back") / F.col("out")).otherwise(1.0)
+    by_warehouse = chances.groupBy("warehouse").agg(F.sum("back").alias("past_restocks"), F.array_sort(F.collect_list(F.struct(ahead.alias("ahead"), stays.alias("stays")))).alias("day"))
+    start = F.struct(F.lit(1.0).alias("still"), F.lit(0.0).alias("total"))
+    walked = F.aggregate("day", start, lambda a, x: F.struct((a["still"] * x["stays"]).alias("still"), (a["total"] + a["still"]).alias("total")))
+    by_warehouse = by_warehouse.withColumn("_w", walked).select(
+        "warehouse", "past_restocks", F.when(F.col("past_restocks") > 0, F.col("_w.total") / (1 - F.col("_w.still"))).alias("expected_hours")
+    )
+    back_at = F.timestamp_seconds(hour(now) * 3600 + F.round(F.col("expected_hours") * 3600).cast("long"))
+    return rows.where("restocked_at is null").join(by_warehouse, "warehouse").select(
+        "sku", "out_at", "past_restocks", "expected_hours", back_at.alias("expected_restock_at")
+    )

@@ -33,8 +33,7 @@ def handle(event, spark: SparkSession, exports: DataFrame, layers: Layers) -> li
     catalog.create_namespace(spark, layers.bronze)
     reports = []
     wh_table = catalog.create_table(spark, f"{layers.bronze}.warehouse_overview", WAREHOUSE_OVERVIEW)
-    wh = sheets.newest_file(sheets.parse_exports(exports, "warehouse"), sheets.passing_files(exports, "warehouse"))
-    wh = stamp_if_missing(wh.drop("file_name", "line_number"), F.col("captured_at"))
+    wh = stamp_if_missing(sheets.newest_warehouse_rows(exports).drop("file_name", "line_number"), F.col("captured_at"))
     reports.append(catalog.load_overwrite(wh.select(*WAREHOUSE_OVERVIEW.fieldNames()), wh_table))
 
     prod_table = catalog.create_table(spark, f"{layers.bronze}.warehouse_product", WAREHOUSE_PRODUCT)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklake.operators.cleaning import checked_readings, merged_readings
 from stocklake.operators.warehouse import current_stock_rows, monthly_stock
 from stocklake.plans import upserts
 from stocklake.schemas import (
@@ -135,12 +136,15 @@ def load_product_sheet(exports: DataFrame, layers: Layers) -> catalog.LoadReport
 
 
 def load_warehouse_sheet(exports: DataFrame, layers: Layers) -> catalog.LoadReport:
-    """Replace the bronze warehouse list with the newest warehouse export."""
+    """Replace the bronze warehouse list with the newest warehouse export.
+
+    Without any warehouse export the job fails and the table keeps its old content.
+    """
     spark = exports.sparkSession
     use_utc(spark)
     catalog.create_namespace(spark, layers.bronze)
     table = catalog.create_table(spark, f"{layers.bronze}.warehouse_overview", WAREHOUSE_OVERVIEW)
-    rows = sheets.newest_file(sheets.parse_exports(exports, "warehouse"), sheets.passing_files(exports, "warehouse"))
+    rows = sheets.newest_warehouse_rows(exports)
     return catalog.load_overwrite(
         rows.select("warehouse_name", "warehouse_id", "country", rows["captured_at"].alias("update_time")), table
     )
@@ -169,6 +173,21 @@ def append_sheet_history(exports: DataFrame, layers: Layers) -> catalog.LoadRepo
     return catalog.load_append(new.select("file_name", *sheets.stock_columns()), history)
 
 
+def publish_clean_history(snapshots: DataFrame, warehouses: DataFrame, layers: Layers) -> tuple[catalog.LoadReport, catalog.LoadReport]:
+    """Write readings under one spelling of their SKU to silver, and unusable rows with a reason to quarantine.
+
+    The rows that the silver rows stand for and those in quarantine add up to the input.
+    """
+    spark = snapshots.sparkSession
+    use_utc(spark)
+    catalog.create_namespace(spark, layers.silver)
+    checked = checked_readings(snapshots, warehouses)
+    return (
+        catalog.load_overwrite(merged_readings(checked), f"{layers.silver}.clean_stock_history"),
+        catalog.load_overwrite(checked.where("reason is not null").drop("clean_sku"), f"{layers.silver}.unusable_stock_rows"),
+    )
+
+
 def snapshot_history_table(spark: SparkSession, layers: Layers, name: str = "snapshot_history") -> str:
     """Create the four-column bronze history table if absent."""
     catalog.create_namespace(spark, layers.bronze)
@@ -200,6 +219,13 @@ def current_stock_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def clean_stock_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the whole snapshot history into a fresh silver table and return it."""
+    layers = Layers.fresh()
+    publish_clean_history(tables.snapshots(spark, tables_dir), tables.warehouses(spark, tables_dir), layers)
+    return spark.table(f"{layers.silver}.clean_stock_history")
+
+
 def database_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the operational current-stock table (here read from the folder) into bronze."""
     layers = Layers.fresh()

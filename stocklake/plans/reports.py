@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklake.operators import history, movements, stockouts, warehouse
+from stocklake.operators import demand, history, movements, stockouts, warehouse
 from stocklake.session import use_utc, work_root
 from stocklake.sources import tables
 
@@ -261,3 +261,22 @@ def json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.current_stock(spark, tables_dir).select(
         json_record("sku", "inventory_quantity", "update_time").alias("json")
     )
+
+
+# Demand ---------------------------------------------------------------------------
+
+def unmet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU and month, demand that came when there was too little stock."""
+    return demand.unmet_demand(tables.demand_draws(spark, tables_dir), _snap(spark, tables_dir))
+
+
+def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU, whether stock covers demand for as long as a restock usually takes."""
+    snap = _snap(spark, tables_dir)
+    return demand.replenishment_plan(snap, tables.demand_draws(spark, tables_dir), stockouts.restock_times(snap))
+
+
+def restock_forecast_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected restock time of every SKU that is out of stock at the latest reading."""
+    snap = _snap(spark, tables_dir)
+    return stockouts.restock_forecast_by_hour(stockouts.restock_times(snap), snap.select(F.max("update_time")).scalar())

@@ -9,6 +9,7 @@ total rows afterwards and its column count.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -73,13 +74,25 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def load_overwrite(df: DataFrame, table: str) -> LoadReport:
-    """Replace the table's contents with the batch (creating the table if needed)."""
+    """Replace the table's contents with the batch (creating the table if needed).
+
+    The batch is written to a new folder, and the table is switched to it in one
+    step of the catalog.  A run stopped before that leaves the old content, and
+    readers never see a part.  ``df`` may read the table itself.  Folders of earlier
+    contents stay, so queries that still read them end well; delete them when none does.
+    """
     spark = df.sparkSession
+    create_table(spark, table, df.schema)
+    held = spark.table(table)
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} has partitions; replace them one by one with overwrite_partition")
     counted, obs = _observed(df)
-    if table_exists(spark, table):
-        counted.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    else:
-        counted.write.mode("overwrite").format("parquet").saveAsTable(table)
+    *database, name = table.split(".")
+    home = spark.catalog.getDatabase(quote(database[0]) if database else spark.catalog.currentDatabase()).locationUri
+    path = f"{home.rstrip('/')}/{name}.contents/{uuid.uuid4().hex}"
+    counted.select(*[F.col(quote(f.name)).cast(f.dataType) for f in held.schema]).write.parquet(path)
+    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(quote(table))
     return _report(spark, table, obs.get["rows"])
 
 

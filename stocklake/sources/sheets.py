@@ -127,3 +127,11 @@ def newest_file(scanned: DataFrame, files: DataFrame) -> DataFrame:
     latest = files.select(F.max(F.struct("captured_at", "file_name")).alias("_m"))
     chosen = latest.select(F.col("_m.file_name").alias("_chosen"))
     return scanned.join(chosen, scanned["file_name"] == chosen["_chosen"], "left_semi")
+
+
+def newest_warehouse_rows(exports: DataFrame) -> DataFrame:
+    """The rows of the newest warehouse export; fails if there is none."""
+    files = passing_files(exports, "warehouse")
+    if files.isEmpty():
+        raise RuntimeError("there is no warehouse export; the warehouse list is unchanged")
+    return newest_file(parse_exports(exports, "warehouse"), files)

@@ -14,6 +14,7 @@ RUNNERS.update({
     "stock_movement_report": reports.stock_movements,
     "monthly_stock_report": reports.monthly_stock,
     "current_stock_build": pipelines.current_stock_build,
+    "clean_stock_history": pipelines.clean_stock_history,
 })
 
 
