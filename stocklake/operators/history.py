@@ -124,9 +124,14 @@ def time_weighted_stock(snapshots: DataFrame, rows_per_bucket: int | None = None
     seq = with_neighbors(held, ["sku"], "update_time", next=["update_time"], rows_per_bucket=rows_per_bucket)
     end = F.coalesce(F.col("next_update_time"), F.date_add(F.to_date("update_time"), 1).cast("timestamp"))
     spans = seq.select("sku", "q", F.col("update_time").alias("_from"), end.alias("_to"))
+    return levels_by_day(spans).drop("last_quantity")
+
+
+def levels_by_day(spans: DataFrame) -> DataFrame:
+    """Per SKU and UTC day, of quantities ``q`` held from ``_from`` to ``_to``: time held, mean, least, greatest and last."""
     last_day = F.to_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND"))
     pieces = spans.select(
-        "sku", "q", "_from", "_to", F.explode(F.sequence(F.to_date("_from"), last_day)).alias("day")
+        "sku", "q", "_from", "_to", F.explode(F.sequence(F.to_date("_from"), F.greatest(last_day, F.to_date("_from")))).alias("day")
     )
     day_start = F.col("day").cast("timestamp")
     secs = seconds_between(
@@ -139,6 +144,7 @@ def time_weighted_stock(snapshots: DataFrame, rows_per_bucket: int | None = None
         (F.sum(F.col("_s") * F.col("q")) / F.sum("_s")).alias("avg_quantity"),
         F.min("q").alias("min_quantity"),
         F.max("q").alias("max_quantity"),
+        F.max_by("q", "_from").alias("last_quantity"),
     )
 
 
