@@ -15,41 +15,69 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocklake.llm.blocks import corpus_totals, grow, shrink, totals_of
 from stocklake.llm.components import connected_components
 from stocklake.llm.text import BASE, mix, shingle_sets
-from stocklake.session import ship_package, work_root
+from stocklake.session import fresh_path, ship_package, work_root
 
 #: Documents with fewer shingles are joined over all of them, larger ones over a part of the shingles.
 FEW = 100
 #: Documents that meet the same pivots in one task, about; and pivots in a bundle.
 MEETING = 4096
 BUNDLE = 256
+#: Shingles that a block of texts lists, about.
+BLOCK_ENTRIES = 1 << 19
 
 
-def _features(words: int, percent: int):
-    """Per text: number of shingles, a hash of the set, and the shingles that can lead to a region.
+def _cut(words: int, percent: int):
+    """Blocks of texts: each one's number of shingles, a hash of their set, and the shingles that can lead to a region.
 
-    ``all_keys`` has every shingle of a small set, ``low_keys`` those of a large
-    one with a low hash, but never fewer than the set has rare places.
+    Of a small set these are all shingles; of a large one those with a low hash, but
+    never fewer than the set has rare places.  A set that a block holds several times
+    lists them once.
     """
     part = np.uint64(min(1.0, 1.5 * (1 - percent / 100)) * 2**63) * np.uint64(2)
 
-    @F.arrow_udf("n int, set_key long, all_keys array<long>, low_keys array<long>")
-    def features(texts: pa.Array) -> pa.Array:
-        n, keys, all_keys, low_keys = [], [], [], []
-        for s in shingle_sets(texts, words):
-            n.append(len(s))
-            keys.append(int(mix(s * np.uint64(BASE)).sum(keepdims=True).view(np.int64)[0]) if len(s) else None)
-            signed = s.view(np.int64)
-            all_keys.append(signed if 0 < len(s) <= FEW * 100 // percent else None)
-            low_keys.append(signed[: max(int(np.searchsorted(s, part)), rare_places(len(s), percent))] if len(s) >= FEW else None)
-        arrays = [pa.array(n, pa.int32()), pa.array(keys, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (all_keys, low_keys))]
-        return pa.StructArray.from_arrays(arrays, ["n", "set_key", "all_keys", "low_keys"])
+    def keys(shingles: np.ndarray) -> list[np.ndarray]:
+        few, many = 0 < len(shingles) <= FEW * 100 // percent, len(shingles) >= FEW
+        low = max(int(np.searchsorted(shingles, part)), rare_places(len(shingles), percent))
+        return [shingles if few else shingles[:0], shingles[:low] if many else shingles[:0]]
+
+    def cut(batches):
+        task, made, held, entries = TaskContext.get().partitionId() << 32, 0, [], 0
+
+        def block():
+            ids, text_keys, n, set_keys, listed = (list(x) for x in zip(*held, strict=True))
+            columns = [pa.concat_arrays(ids), pa.concat_arrays(text_keys), pa.array(sum(n, []), pa.int32()), pa.array(sum(set_keys, []), pa.int64())]
+            columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns]
+            seen, sets = set(), []
+            for key, found in zip(sum(set_keys, []), sum(listed, []), strict=True):
+                sets.append([x[:0] for x in found] if key in seen else found)
+                seen.add(key)
+            kinds = [[x[k] for x in sets] for k in (0, 1)]
+            held_bytes = [pa.array([[f(k) for k in kinds]], pa.list_(pa.binary())) for f in (lambda k: shrink(np.array([len(x) for x in k])), lambda k: np.concatenate(k).tobytes())]
+            return pa.RecordBatch.from_arrays([pa.array([task + made], pa.int64()), *columns, *held_bytes], ["block", "ids", "text_keys", "n", "set_keys", "sizes", "keys"])
 
-    return features
+        for batch in batches:
+            n, set_keys, listed = [], [], []
+            for s in shingle_sets(batch["text"], words):
+                n.append(len(s))
+                set_keys.append(int(mix(s * np.uint64(BASE)).sum(keepdims=True).view(np.int64)[0]) if len(s) else None)
+                listed.append(keys(s))
+                entries += sum(map(len, listed[-1]))
+            if n:
+                held.append((batch["doc_id"], batch["text_key"], n, set_keys, listed))
+            if entries >= BLOCK_ENTRIES:
+                yield block()
+                made, held, entries = made + 1, [], 0
+        if held:
+            yield block()
+
+    return cut
 
 
 def rare_places(n: int, percent: int) -> int:
@@ -65,34 +93,41 @@ def _set_bytes(words: int):
     return set_bytes
 
 
-def _regions(features: DataFrame, percent: int) -> DataFrame:
+def _regions(blocks: DataFrame, percent: int) -> DataFrame:
     """Rows (region, doc, n, central): a set among its region's; regions have two sets or more.
 
     ``central`` counts the regions of a set; one with few shingles of its own has many.
     """
-    keyed = [
-        features.where(f"{c} is not null").select(
-            "set_key", "n", F.size(c).alias("total"), F.lit(kind).alias("kind"), F.explode(c).alias("key")
-        )
-        for kind, c in enumerate(("all_keys", "low_keys"))
-    ]
-    rows = keyed[0].union(keyed[1])
-    shared = (
-        rows.groupBy("kind", "key").agg(F.count("*").alias("often"), F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-        .where("low <> high").select("kind", "key", "often")
-    )
-    met = rows.join(shared, ["kind", "key"]).distinct()
-    mine = Window.partitionBy("set_key", "kind")
-    rare = F.col("n") - F.ceil(F.lit(percent) * F.col("n") / 100) + 1
-    met = (
-        met.withColumn("rank", F.row_number().over(mine.orderBy("often", "key")))
-        .withColumn("alone", F.col("total") - F.count("*").over(mine))
-        .where((F.col("total") <= rare) | (F.col("alone") + F.col("rank") <= rare))
-    )
-    met = met.withColumn("central", F.count("*").over(mine)).select(
-        F.xxhash64("kind", "key").alias("region"), F.col("set_key").alias("doc"), "n", "central"
-    ).checkpoint()
-    several = met.groupBy("region").agg(F.count("*").alias("docs")).where("docs > 1").select("region")
+
+    def listed(row):
+        for keys in row["keys"]:
+            yield np.unique(np.frombuffer(keys, np.uint64), return_counts=True)
+
+    entries = blocks.agg(F.sum(F.aggregate("keys", F.lit(0).cast("long"), lambda n, k: n + F.octet_length(k)))).first()[0] or 0
+
+    def placed(block: pa.Table, totals: pa.Table) -> pa.Table:
+        row, out = block.to_pylist()[0], []
+        n, docs = np.array(row["n"]), np.array([k or 0 for k in row["set_keys"]])
+        rare = n - -(-percent * n // 100) + 1
+        for kind, (sizes, keys) in enumerate(zip(row["sizes"], row["keys"], strict=True)):
+            sizes, keys = grow(sizes).astype(np.int64), np.frombuffer(keys, np.uint64)
+            owner = np.repeat(np.arange(len(n)), sizes)
+            often = totals_of(totals, kind)[np.unique(keys, return_inverse=True)[1]]
+            met = np.flatnonzero(often > 1)
+            met = met[np.lexsort((keys[met], often[met], owner[met]))]
+            many = np.bincount(owner[met], minlength=len(n))
+            rank = np.arange(len(met)) - np.repeat(np.cumsum(many) - many, many) + 1
+            mine = owner[met]
+            kept = (sizes[mine] <= rare[mine]) | ((sizes - many)[mine] + rank <= rare[mine])
+            met, mine = met[kept], mine[kept]
+            out.append((mix(keys[met] * np.uint64(2) + np.uint64(kind)).view(np.int64), docs[mine], n[mine], np.bincount(mine, minlength=len(n))[mine]))
+        region, doc, n, central = (np.concatenate(x) for x in zip(*out, strict=True))
+        return pa.table({"region": region, "doc": doc, "n": n.astype(np.int32), "central": central.astype(np.int64)})
+
+    totals = corpus_totals(blocks.select("block", "keys"), listed, entries // 8)
+    held = blocks.select("block", "n", "set_keys", "sizes", "keys").groupBy("block").cogroup(totals.select("block", "kind", "part", "totals").groupBy("block"))
+    met = held.applyInArrow(placed, "region long, doc long, n int, central long").distinct().checkpoint()
+    several = met.groupBy("region").agg((F.min("doc") != F.max("doc")).alias("several")).where("several").select("region")
     return met.join(several, "region", "left_semi")
 
 
@@ -247,14 +282,18 @@ def join_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     work_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     text_key = F.xxhash64("text").alias("text_key")
-    features = docs.select("doc_id", text_key, _features(words, percent)("text").alias("f")).select("doc_id", "text_key", "f.*").checkpoint()
-    members = _regions(features, percent).checkpoint()
-    wanted = (
-        features.join(members.select(F.col("doc").alias("set_key")), "set_key", "left_semi")
-        .groupBy("set_key").agg(F.min("text_key").alias("text_key")).checkpoint()
-    )
+    spark, path, found = docs.sparkSession, fresh_path(docs.sparkSession, "shingles"), fresh_path(docs.sparkSession, "wanted")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs.select("*", text_key).mapInArrow(
+        _cut(words, percent), f"block long, ids array<{kind}>, text_keys array<long>, n array<int>, set_keys array<long>, sizes array<binary>, keys array<binary>"
+    ).write.parquet(path)
+    blocks = spark.read.parquet(path)
+    features = blocks.select(F.inline(F.arrays_zip(F.col("ids").alias("doc_id"), F.col("text_keys").alias("text_key"), "n", F.col("set_keys").alias("set_key"))))
+    members = _regions(blocks, percent).checkpoint()
+    # a written table, so that Spark knows its size when it chooses how to find the texts
+    features.join(members.select(F.col("doc").alias("set_key")), "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key")).write.parquet(found)
     sets = (
-        docs.select(text_key, "text").dropDuplicates(["text_key"]).join(wanted, "text_key")
+        docs.select(text_key, "text").join(spark.read.parquet(found), "text_key").dropDuplicates(["set_key"])
         .select(F.col("set_key").alias("doc"), _set_bytes(words)("text").alias("shingles")).checkpoint()
     )
     groups = connected_components(link_sets(members, sets, percent)).withColumnRenamed("node", "set_key")

@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stocklake.llm import alignment, scoring, spelling
+from stocklake.llm import alignment, blocks, scoring, spelling
 
 DOCS = "doc_id long, text string, n long, words string, times string"
 
@@ -52,7 +52,7 @@ def test_spellings_match_all_pairs(spark, monkeypatch):
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_follow_the_formula(spark, order, monkeypatch):
-    monkeypatch.setattr(scoring, "RANGE_TOKENS", 40)
+    monkeypatch.setattr(blocks, "RANGE_ENTRIES", 40)
     rng = random.Random(4)
     texts = [" ".join(rng.choices(["the", "The", "cat", "sat", "on", "ÀB", "mat."], k=rng.randint(0, 12))) for _ in range(40)] + [None, "", "new words", "\n\tthe \x0bcat"]
     rows, weight = corpus(texts), 3.0
