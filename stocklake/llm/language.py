@@ -117,8 +117,11 @@ def learn_languages(docs: DataFrame, max_per_language: int = 4000, dimensions: i
     ship_package(docs.sparkSession)
     labelled = docs.where("text is not null and lang is not null").select("lang", "text")
     counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(float(max_per_language << 20)) / F.col("n")
-    sample = labelled.join(counts, "lang").where(share).select("lang", "text").distinct().repartition(24)
+    limits = {r.lang: float(max_per_language << 20) / r.n for r in counts.collect()}  # one row a language, like the result
+    if not limits:
+        return LanguageProfiles((), np.zeros((0, dimensions), np.float32))
+    limit = F.create_map(*[F.lit(x) for item in limits.items() for x in item])[F.col("lang")]
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limit).distinct().repartition(24)
 
     def summed(batches):
         vectors, sums = letters(dimensions), {}

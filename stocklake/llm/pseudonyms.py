@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import secrets
 from collections.abc import Callable
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -242,6 +243,15 @@ class Pseudonyms:
         return "".join(pieces), found
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The setting ``stocklake.pseudonyms.key``, or else a new random key.
+
+    With a random key nobody can restore the values, and pseudonyms of different runs
+    don't match; set a key of your own if they have to.
+    """
+    return spark.conf.get("stocklake.pseudonyms.key", None) or secrets.token_hex(32)
+
+
 def pseudonymise(text: Column | str, key: str, backwards: bool = False) -> Column:
     """A struct (text string, n_replaced int) for each whole text; a null text stays null.
 

@@ -14,7 +14,7 @@ from stocklake.llm.mixing import mix_sources
 from stocklake.llm.neighbours import link_embeddings
 from stocklake.llm.ngram_join import join_by_shingles
 from stocklake.llm.packing import read_packed, write_packed
-from stocklake.llm.pseudonyms import pseudonymise
+from stocklake.llm.pseudonyms import pseudonymise, secret_key
 from stocklake.llm.repeats import remove_repeats
 from stocklake.llm.scoring import score_texts
 from stocklake.llm.sharding import assign_shards, rendezvous_shard
@@ -79,10 +79,10 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for personal data and secrets.
 
-    The setting ``stocklake.pseudonyms.key`` holds the secret key.
+    The setting ``stocklake.pseudonyms.key`` holds the secret key; without it each run draws its own.
     """
     ship_package(spark)
-    replaced = pseudonymise("text", spark.conf.get("stocklake.pseudonyms.key", "unset"))
+    replaced = pseudonymise("text", secret_key(spark))
     return documents(spark, tables_dir).select("doc_id", replaced.alias("new")).select("doc_id", "new.text", "new.n_replaced")
 
 

@@ -31,3 +31,19 @@ def test_source_mix_takes_half_as_many_words_again(spark):
     rows = [(k, made_up("abcde", k, 20), "a", f"s{k % 3}", 1) for k in range(120)]
     found = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, DOCS), "").collect()
     assert len(found) == 180 and len({r.doc_id for r in found}) > 90
+
+
+def test_stages_keep_clashing_columns_and_odd_rows(spark):
+    # made-up documents; the extra columns have names that the stages might use themselves
+    text = "the quick brown fox jumps over the lazy dog and runs away from it "
+    rows = [(k, t, "en", s, 1, f"r{k}", "f", 7) for k, (t, s) in enumerate([(text * 3, "a"), (text * 3, "b"), (text + "once more", None), (None, "a"), ("", "a"), ("12 %", "b"), ("dog", "a")])]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, source string, n_chars long, row string, found string, copies long")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in known.collect()) == [0, 0, 1, 2, 6]
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in single.collect()) == [0, 2, 3, 4, 5, 6]
+    hidden = corpus_pipeline.replace_personal_data(spark, docs, "")
+    mixed = corpus_pipeline.mix_to_weights(spark, single, "")
+    for found in (known, single, hidden, mixed):
+        assert found.columns == docs.columns and all(r.row == f"r{r.doc_id}" and (r.found, r.copies) == ("f", 7) for r in found.collect())
+    assert corpus_pipeline.encode_to_ids(spark, docs, "").count() == len(rows) + 1
