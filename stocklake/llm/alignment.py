@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stocklake.llm.blocks import grow, shrink
 from stocklake.llm.text import text_slices
 from stocklake.session import fresh_path, ship_package, work_root
 
 PIECE_TOKENS = 1 << 18
-MOST_WORDS = 250_000
+MOST_WORDS = 120_000
+SLICE_BYTES = 1 << 19
 #: A space between two other characters; neither tokenizer joins what stands on its two sides.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -143,10 +143,10 @@ def _next_common(a: np.ndarray, b: np.ndarray, i: int, j: int) -> tuple[int, int
 
 
 def _slices(batches):
-    """The doc_ids and texts of a megabyte of whole texts at a time."""
+    """The doc_ids and texts of half a megabyte of whole texts at a time."""
     for batch in batches:
         at = 0
-        for data, bounds in text_slices(batch["text"]):
+        for data, bounds in text_slices(batch["text"], SLICE_BYTES):
             raw, bounds = data.tobytes(), bounds.tolist()
             yield batch["doc_id"].slice(at, len(bounds) - 1), [raw[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             at += len(bounds) - 1
@@ -200,7 +200,7 @@ def _aligner(spec: str, model: bytes, with_groups: bool):
                     "links": pa.array(links), "digests": pa.array(digests, pa.string()), "texts": pa.array(texts, pa.binary()), "pairs": pa.array(pairs), "times": pa.array(times),
                 }
                 lists = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in columns.items()}
-                yield pa.RecordBatch.from_pydict({"piece": pa.array([task + made], pa.int64()), **lists, "which": pa.array([shrink(which)], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"piece": pa.array([task + made], pa.int64()), **lists, "which": pa.array([which.astype("<u4").tobytes()], pa.binary())})
                 made, doc, i0, j0 = made + 1, stop, i1, j1
             rows += len(n_a)
 
@@ -250,7 +250,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str, with_groups: bool
                 sums = np.zeros((2, len(links) + 1), np.int64)
                 if counted is not None and len(counted):
                     order = np.argsort(counted.field("pairs").to_numpy())
-                    which, ends = grow(batch["which"][k].as_py()).astype(np.int64), np.cumsum(links)
+                    which, ends = np.frombuffer(batch["which"][k].as_py(), "<u4"), np.cumsum(links)
                     for row, name in enumerate(("count", "best")):
                         values = counted.field(name).to_numpy(zero_copy_only=False).astype(np.int64)[order][which]
                         sums[row, 1:] = np.concatenate([[0], np.cumsum(values)])[ends]
