@@ -30,7 +30,7 @@ from stocklake.llm.text import text_slices
 from stocklake.session import fresh_path, ship_package, work_root
 
 PIECE_TOKENS = 1 << 18
-MOST_WORDS = 120_000
+MOST_WORDS = 200_000
 SLICE_BYTES = 1 << 19
 #: A space between two other characters; neither tokenizer joins what stands on its two sides.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
