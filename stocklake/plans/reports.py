@@ -279,4 +279,5 @@ def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restock_forecast_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected restock time of every SKU that is out of stock at the latest reading."""
     snap = _snap(spark, tables_dir)
-    return stockouts.restock_forecast_by_hour(stockouts.restock_times(snap), snap.select(F.max("update_time")).scalar())
+    now = snap.agg(F.max("update_time")).first()[0]
+    return stockouts.restock_forecast_by_hour(stockouts.restock_times(snap), F.lit(now).cast("timestamp"))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklake.operators import demand, stockouts
-from stocklake.plans import pipelines, scheduled, upserts
+from stocklake.plans import pipelines, reports, scheduled, upserts
 from stocklake.plans.pipelines import Layers
 from stocklake.sinks import catalog, runs
+from tests.conftest import data_dir
 
 READINGS = "sku string, inventory_quantity long, update_time timestamp, load_id long"
 DRAWS = "draw_id long, sku string, demand long, drawn_at timestamp"
@@ -146,3 +147,10 @@ def test_expected_restock_times_match_hours_taken_one_by_one(spark):
     assert found.keys() == {"A-9", "B-1"} and found["A-9"].past_restocks == 3 and found["A-9"].expected_hours == pytest.approx(mean)
     assert abs((found["A-9"].expected_restock_at - at(10, 7)).total_seconds() - mean * 3600) <= 0.5
     assert tuple(found["B-1"])[2:] == (0, None, None)
+
+
+def test_every_open_stockout_has_a_forecast(spark):
+    folder = data_dir("sf0.001")
+    found = reports.restock_forecast_by_hour(spark, folder).select("sku", "out_at")
+    still_out = reports.restock_times(spark, folder).where("restocked_at is null").select("sku", "out_at")
+    assert rows(found) == rows(still_out) and found.count() > 0
