@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklake.operators import demand, history, movements, stockouts, warehouse
+from stocklake.operators import demand, history, ledger, movements, stockouts, warehouse
 from stocklake.session import use_utc, work_root
 from stocklake.sources import tables
 
@@ -281,3 +281,16 @@ def restock_forecast_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = _snap(spark, tables_dir)
     now = snap.agg(F.max("update_time")).first()[0]
     return stockouts.restock_forecast_by_hour(stockouts.restock_times(snap), F.lit(now).cast("timestamp"))
+
+
+# Units --------------------------------------------------------------------------------
+
+def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU and month: opening stock, units issued, received and lost, and closing stock."""
+    return ledger.stock_ledger(_snap(spark, tables_dir), tables.demand_draws(spark, tables_dir))
+
+
+def stock_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU, the arrivals of which units are still on hand, and their age."""
+    snap = _snap(spark, tables_dir)
+    return ledger.stock_age(snap, snap.select(F.max("update_time")).scalar())

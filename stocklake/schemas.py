@@ -53,6 +53,32 @@ BRONZE_TABLES = {
     "demand_draws": DEMAND_DRAWS,
 }
 
+#: Rows of current stock by version; load_id names the load that wrote them.
+STOCK_VERSIONS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("captured_at", T.TimestampType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("inventory_quantity", T.LongType()),
+    T.StructField("load_id", T.StringType()),
+])
+
+STOCK_VERSION_LOG = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("captured_at", T.TimestampType()),
+    T.StructField("rows_written", T.LongType()),
+    T.StructField("load_id", T.StringType()),
+])
+
+WAREHOUSE_PERIODS = T.StructType([
+    T.StructField("warehouse_id", T.StringType()),
+    T.StructField("warehouse_name", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
 # Silver monthly stock report: one row per warehouse row x matching stock row.
 MONTHLY_STOCK = T.StructType([
     T.StructField("warehouse_name", T.StringType()),
