@@ -1,12 +1,11 @@
-"""Removal of long passages that occur more than once, byte by byte exact.
-
-Every position of a text begins a suffix, and a passage is repeated if two
-suffixes share their first SPAN bytes.  Suffixes are sorted in buckets, one
-bucket at a time, by a 64-bit name of those bytes, so memory is bounded by a
-bucket and never by the corpus.  Two sieves keep most suffixes out of the
-buckets: texts that are copies of each other take part once, and a suffix takes
-part only if the lowest-hashed half-length string within its span also occurs
-elsewhere, which holds for every repeated span.
+"""Removal of long passages that occur more than once, judged byte by byte.
+
+A passage is repeated if the same ``span`` bytes begin at two places.  These strings
+are compared by 64-bit names, which are sorted one range at a time, so memory is
+bounded by a range and never by the corpus.  Two sieves keep most strings out of the
+ranges: texts that are copies of each other take part once, and a string takes part
+only if the lowest-hashed half-length string within it also occurs elsewhere, which
+holds for every repeated string.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocklake.llm.text import prefix_hashes, stretch_hashes, text_slices
 from stocklake.session import fresh_path, ship_package
@@ -64,27 +64,33 @@ def _landmarks(span: int):
     return landmarks
 
 
-CHUNK = "chunk long, keys array<long>, texts array<binary>, marks array<array<long>>"
+#: Whole texts packed together; ``chunk`` is null if none of them may hold a repeated span.
+CHUNK = "chunk binary, ids array<{id}>, sizes array<long>, texts array<binary>, marks array<array<long>>, copied array<boolean>"
 
 
 def _pack(batches):
-    """Rows of some CHUNK_BYTES of whole texts."""
+    """Rows of some CHUNK_BYTES of whole texts, those that may hold repeated spans apart from the others."""
 
-    def packed(rows):
-        values = [[rows[0][0]], [[r[0] for r in rows]], [[r[1] for r in rows]], [[r[2] for r in rows]]]
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.list_(pa.int64()))]
-        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], ["chunk", "keys", "texts", "marks"])
+    def packed(rows, id_type, suspect):
+        keys, ids, sizes, texts, marks, copied = zip(*rows, strict=True)
+        lists = [(ids, id_type), (sizes, pa.int64()), (texts, pa.binary()), (marks, pa.list_(pa.int64())), (copied, pa.bool_())]
+        columns = [pa.array([keys[0] if suspect else None], pa.binary()), *(pa.array([v], pa.list_(t)) for v, t in lists)]
+        return pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "sizes", "texts", "marks", "copied"])
 
-    rows, held = [], 0
+    waiting, held, id_type = {True: [], False: []}, {True: 0, False: 0}, None
     for batch in batches:
-        for key, text, marks in zip(batch["key"], batch["text"], batch["marks"], strict=True):
-            rows.append((key.as_py(), text.as_py().encode(), marks.as_py()))
-            held += len(rows[-1][1])
-            if held >= CHUNK_BYTES:
-                yield packed(rows)
-                rows, held = [], 0
-    if rows:
-        yield packed(rows)
+        id_type = batch["doc_id"].type
+        for row in zip(*(batch[c] for c in ("key", "doc_id", "n_bytes", "text", "marks", "copied")), strict=True):
+            row = tuple(x.as_py() for x in row)
+            suspect = row[4] is not None
+            waiting[suspect].append(row)
+            held[suspect] += len(row[3] or b"") + 100
+            if held[suspect] >= CHUNK_BYTES:
+                yield packed(waiting[suspect], id_type, suspect)
+                waiting[suspect], held[suspect] = [], 0
+    for suspect, rows in waiting.items():
+        if rows:
+            yield packed(rows, id_type, suspect)
 
 
 def _held(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -103,33 +109,50 @@ def _suspects(text: bytes, marks: list[int], span: int) -> tuple[np.ndarray, np.
     return at, stretch_hashes(prefix, at, at + span)
 
 
+def _without(text: pa.Buffer, at: np.ndarray, span: int) -> tuple[int, int, bytes]:
+    """Bytes removed, stretches removed, and what stays of a text without the spans that begin ``at`` these places."""
+    depth = np.zeros(len(text) + 1, np.int32)
+    depth[at] += 1
+    depth[at + span] -= 1
+    covered = np.cumsum(depth[:-1]) > 0
+    stretches = np.count_nonzero(covered[1:] & ~covered[:-1]) + int(covered[0])
+    return int(covered.sum()), stretches, np.frombuffer(text, np.uint8)[~covered].tobytes()
+
+
 def remove_repeats(docs: DataFrame, span: int = 400) -> DataFrame:
     """Each document without the bytes that repeated spans cover.
 
     A span is ``span`` bytes of the UTF-8 text; it is repeated if the same bytes
     also begin anywhere else, in the same document or another, overlaps
     included.  All repeated spans are judged on the input and removed, first
-    occurrences too.  Reads doc_id and text and returns a row for each row:
-    doc_id, n_bytes, n_removed, n_spans (removed stretches) and kept_sha256, the
-    digest of the bytes that stay.  A null text counts as empty.
+    occurrences too.  Spans with equal 64-bit names count as equal, and texts with
+    equal 128-bit digests as copies.  Reads doc_id and text and returns a row for each
+    row: doc_id, n_bytes, n_removed, n_spans (removed stretches), kept_sha256 (the digest
+    of the bytes that stay) and text, those bytes as a string, without characters that
+    were cut in two.  A null text counts as empty.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text", F.octet_length("text")))
-    slim = rows.select("doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha"))
-    long_rows = rows.where(F.octet_length("text") >= span)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
 
-    marked = long_rows.select("key", _landmarks(span)("text").alias("marks")).groupBy("key").agg(
-        F.count("*").alias("copies"), F.first("marks").alias("marks")
+    marked = rows.where(F.octet_length("text") >= span).select("key", "doc_id", _landmarks(span)("text").alias("marks")).groupBy("key").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id")).alias("one"), F.first("marks").alias("marks")
     ).checkpoint()
     each = marked.select("key", F.explode("marks").alias("mark"))
     again = each.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1").select("mark")
     suspects = each.join(again, "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
+    known = marked.select("key", "copies", "one").join(suspects, "key", "left").where("copies > 1 or marks is not null")
+
+    copied = F.coalesce(F.col("copies") > 1, F.lit(False))
+    stands_for_all = ~copied | F.col("one.doc_id").eqNullSafe(F.col("doc_id"))
     path = fresh_path(spark, "repeats")
-    texts = long_rows.select("key", "text").join(suspects.select("key"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    texts.join(suspects, "key").mapInArrow(_pack, CHUNK).write.parquet(path)
-    chunks = spark.read.parquet(path)
-    size = chunks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t)))).first()[0] or 0
+    rows.join(known, "key", "left").select(
+        "key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.when(stands_for_all, F.col("text").cast("binary")).alias("text"),
+        F.when(stands_for_all, F.col("marks")).alias("marks"), copied.alias("copied"),
+    ).mapInArrow(_pack, CHUNK.format(id=docs.schema["doc_id"].dataType.simpleString())).write.parquet(path)
+    packed = spark.read.parquet(path)
+    chunks = packed.where("chunk is not null")
+    size = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, x: n + x))).first()[0] or 0
     buckets = max(8, -(-size // BUCKET_SUFFIXES))
 
     def named(batches):
@@ -141,7 +164,7 @@ def remove_repeats(docs: DataFrame, span: int = 400) -> DataFrame:
                 parts = np.split(names, np.searchsorted(names, edges))
                 held = [(b, p.tobytes()) for b, p in enumerate(parts) if len(p)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _ in held], pa.int32()), pa.array([batch["chunk"][k].as_py()] * len(held), pa.int64()), pa.array([p for _, p in held], pa.binary())],
+                    [pa.array([b for b, _ in held], pa.int32()), pa.array([batch["chunk"][k].as_py()] * len(held), pa.binary()), pa.array([p for _, p in held], pa.binary())],
                     ["bucket", "chunk", "names"],
                 )
 
@@ -150,7 +173,7 @@ def remove_repeats(docs: DataFrame, span: int = 400) -> DataFrame:
             names, times = np.unique(np.concatenate(parts), return_counts=True)
             names = names[times > 1]
             found = [np.intersect1d(p, names, assume_unique=True).tobytes() for p in parts] if len(names) else []
-            return pa.RecordBatch.from_arrays([pa.array(chunks[: len(found)], pa.int64()), pa.array(found, pa.binary())], ["chunk", "names"])
+            return pa.RecordBatch.from_arrays([pa.array(chunks[: len(found)], pa.binary()), pa.array(found, pa.binary())], ["chunk", "names"])
 
         now, chunks, parts = None, [], []
         for batch in batches:
@@ -167,35 +190,29 @@ def remove_repeats(docs: DataFrame, span: int = 400) -> DataFrame:
     def cleaned(batches):
         for batch in batches:
             for k in range(batch.num_rows):
-                texts = [t.as_buffer() for t in batch["texts"][k]]
-                found = [_suspects(t, m.as_py(), span) for t, m in zip(texts, batch["marks"][k], strict=True)]
-                names, times = np.unique(np.concatenate([n for _, n in found]), return_counts=True)
-                elsewhere = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["names"][k]] if batch["names"][k].is_valid else []
-                gone = np.unique(np.concatenate([names[times > 1], *elsewhere]))
+                texts, sizes, copied = [t.as_buffer() if t.is_valid else None for t in batch["texts"][k]], batch["sizes"][k].as_py(), batch["copied"][k].as_py()
+                starts = [np.zeros(0, np.int64)] * len(texts)
+                if batch["chunk"][k].is_valid:
+                    found = [_suspects(t, m.as_py(), span) for t, m in zip(texts, batch["marks"][k], strict=True)]
+                    names, times = np.unique(np.concatenate([n for _, n in found]), return_counts=True)
+                    elsewhere = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["names"][k]] if batch["names"][k].is_valid else []
+                    gone = np.unique(np.concatenate([names[times > 1], *elsewhere]))
+                    starts = [at[_held(gone, name)] for at, name in found]
                 out = []
-                for text, (at, name) in zip(texts, found, strict=True):
-                    at = at[_held(gone, name)]
-                    depth = np.zeros(len(text) + 1, np.int32)
-                    depth[at] += 1
-                    depth[at + span] -= 1
-                    covered = np.cumsum(depth[:-1]) > 0
-                    kept = np.frombuffer(text, np.uint8)[~covered].tobytes()
-                    edges = np.count_nonzero(covered[1:] & ~covered[:-1]) + int(covered[0])
-                    out.append((int(covered.sum()), edges, hashlib.sha256(kept).hexdigest()))
+                for text, size, copy, at in zip(texts, sizes, copied, starts, strict=True):
+                    if copy:
+                        removed, stretches, kept = size, 1, b""
+                    else:
+                        removed, stretches, kept = _without(text, at, span) if len(at) else (0, 0, text)
+                    out.append((size, removed, stretches, hashlib.sha256(kept).hexdigest(), bytes(kept).decode(errors="ignore")))
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["keys"][k].values, *(pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True))],
-                    ["key", "removed", "spans", "kept"],
+                    [batch["ids"][k].values, *(pa.array(x, t) for x, t in zip(zip(*out, strict=True), types, strict=True))],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"],
                 )
 
-    names = chunks.mapInArrow(named, "bucket int, chunk long, names binary").repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    repeated = names.mapInArrow(sorted_bucket, "chunk long, names binary").groupBy("chunk").agg(F.collect_list("names").alias("names"))
-    results = chunks.join(repeated, "chunk", "left").select("keys", "texts", "marks", "names").mapInArrow(cleaned, "key long, removed long, spans long, kept string")
-
-    copied = F.col("copies") > 1
-    whole = slim.join(marked.select("key", "copies"), "key", "left").join(results, "key", "left")
-    return whole.select(
-        "doc_id", "n_bytes",
-        F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("removed", F.lit(0))).cast("long").alias("n_removed"),
-        F.when(copied, 1).otherwise(F.coalesce("spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(copied, hashlib.sha256(b"").hexdigest()).otherwise(F.coalesce("kept", "sha")).alias("kept_sha256"),
-    )
+    names = chunks.mapInArrow(named, "bucket int, chunk binary, names binary").repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    repeated = names.mapInArrow(sorted_bucket, "chunk binary, names binary").groupBy("chunk").agg(F.collect_list("names").alias("names"))
+    whole = chunks.join(repeated, "chunk", "left").unionByName(packed.where("chunk is null"), allowMissingColumns=True)
+    result = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string").fields])
+    return whole.mapInArrow(cleaned, result)

@@ -70,7 +70,7 @@ def test_repeated_bytes_are_removed_exactly(spark):
                 gone[k : k + span] = [True] * span
         runs = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         kept = bytes(x for x, g in zip(b, gone, strict=True) if not g)
-        expected[(name, len(b), sum(gone), runs, hashlib.sha256(kept).hexdigest())] += 1
+        expected[(name, len(b), sum(gone), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))] += 1
     assert Counter(map(tuple, remove_repeats(spark.createDataFrame(rows, DOCS), span).collect())) == expected
 
 
