@@ -292,8 +292,9 @@ def join_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     members = _regions(blocks, percent).checkpoint()
     # a written table, so that Spark knows its size when it chooses how to find the texts
     features.join(members.select(F.col("doc").alias("set_key")), "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key")).write.parquet(found)
+    # a set has one text key here, so copies are dropped where the join has put them
     sets = (
-        docs.select(text_key, "text").join(spark.read.parquet(found), "text_key").dropDuplicates(["set_key"])
+        docs.select(text_key, "text").join(spark.read.parquet(found), "text_key").dropDuplicates(["text_key"])
         .select(F.col("set_key").alias("doc"), _set_bytes(words)("text").alias("shingles")).checkpoint()
     )
     groups = connected_components(link_sets(members, sets, percent)).withColumnRenamed("node", "set_key")
