@@ -35,16 +35,19 @@ def grow(held: bytes, ordered: bool = False) -> np.ndarray:
 RANGE_ENTRIES = 1 << 21
 
 
-def corpus_totals(blocks: DataFrame, listed: Callable[[dict], Iterator[tuple[np.ndarray, np.ndarray]]], entries: int) -> DataFrame:
+def corpus_totals(
+    blocks: DataFrame, listed: Callable[[dict], Iterator[tuple[np.ndarray, np.ndarray]]], entries: int, range_entries: int = RANGE_ENTRIES
+) -> DataFrame:
     """The sums over all blocks of the counts that each block lists.
 
     ``listed`` takes a block's row and yields, for each kind of hash, the sorted
-    different hashes and their counts.  ``entries`` is how many there are in all, about.
+    different hashes and their counts.  ``entries`` is how many there are in all, about,
+    and ``range_entries`` how many one task sums at a time.
     Returns (block, kind, part, totals, total, different): the totals of a part of a
     block's hashes of a kind; and, in one row of each range, the sum of its totals and
     the number of those above 0.
     """
-    ranges = max(1, -(-entries // RANGE_ENTRIES))
+    ranges = max(1, -(-entries // range_entries))
     edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
 
     def dealt(batches):

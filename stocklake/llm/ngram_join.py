@@ -31,6 +31,8 @@ MEETING = 4096
 BUNDLE = 256
 #: Shingles that a block of texts lists, about.
 BLOCK_ENTRIES = 1 << 19
+#: Shingles that a task counts at a time, about.
+RANGE_ENTRIES = 1 << 20
 
 
 def _cut(words: int, percent: int):
@@ -124,7 +126,7 @@ def _regions(blocks: DataFrame, percent: int) -> DataFrame:
         region, doc, n, central = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"region": region, "doc": doc, "n": n.astype(np.int32), "central": central.astype(np.int64)})
 
-    totals = corpus_totals(blocks.select("block", "keys"), listed, entries // 8)
+    totals = corpus_totals(blocks.select("block", "keys"), listed, entries // 8, RANGE_ENTRIES)
     held = blocks.select("block", "n", "set_keys", "sizes", "keys").groupBy("block").cogroup(totals.select("block", "kind", "part", "totals").groupBy("block"))
     met = held.applyInArrow(placed, "region long, doc long, n int, central long").distinct().checkpoint()
     several = met.groupBy("region").agg((F.min("doc") != F.max("doc")).alias("several")).where("several").select("region")
