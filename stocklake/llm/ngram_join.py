@@ -29,6 +29,10 @@ FEW = 100
 #: Documents that meet the same pivots in one task, about; and pivots in a bundle.
 MEETING = 4096
 BUNDLE = 256
+#: Members up to which a region is searched for sets that can't be linked there.
+SMALL_REGION = 64
+#: Bits of a set's mark.
+MARK_BITS = 256
 #: Shingles that a block of texts lists, about.
 BLOCK_ENTRIES = 1 << 19
 #: Shingles that a task counts at a time, about.
@@ -36,11 +40,12 @@ RANGE_ENTRIES = 1 << 20
 
 
 def _cut(words: int, percent: int):
-    """Blocks of texts: each one's number of shingles, a hash of their set, and the shingles that can lead to a region.
+    """Blocks of texts: each one's number of shingles, a hash and a mark of their set, and the shingles that can lead to a region.
 
     Of a small set these are all shingles; of a large one those with a low hash, but
     never fewer than the set has rare places.  A set that a block holds several times
-    lists them once.
+    lists them once.  A mark has a bit for each of MARK_BITS classes of shingles, set
+    if the set has an odd number of them.
     """
     part = np.uint64(min(1.0, 1.5 * (1 - percent / 100)) * 2**63) * np.uint64(2)
 
@@ -53,8 +58,8 @@ def _cut(words: int, percent: int):
         task, made, held, entries = TaskContext.get().partitionId() << 32, 0, [], 0
 
         def block():
-            ids, text_keys, n, set_keys, listed = (list(x) for x in zip(*held, strict=True))
-            columns = [pa.concat_arrays(ids), pa.concat_arrays(text_keys), pa.array(sum(n, []), pa.int32()), pa.array(sum(set_keys, []), pa.int64())]
+            ids, text_keys, n, set_keys, marks, listed = (list(x) for x in zip(*held, strict=True))
+            columns = [pa.concat_arrays(ids), pa.concat_arrays(text_keys), pa.array(sum(n, []), pa.int32()), pa.array(sum(set_keys, []), pa.int64()), pa.array(sum(marks, []), pa.binary())]
             columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns]
             seen, sets = set(), []
             for key, found in zip(sum(set_keys, []), sum(listed, []), strict=True):
@@ -62,17 +67,19 @@ def _cut(words: int, percent: int):
                 seen.add(key)
             kinds = [[x[k] for x in sets] for k in (0, 1)]
             held_bytes = [pa.array([[f(k) for k in kinds]], pa.list_(pa.binary())) for f in (lambda k: shrink(np.array([len(x) for x in k])), lambda k: np.concatenate(k).tobytes())]
-            return pa.RecordBatch.from_arrays([pa.array([task + made], pa.int64()), *columns, *held_bytes], ["block", "ids", "text_keys", "n", "set_keys", "sizes", "keys"])
+            return pa.RecordBatch.from_arrays([pa.array([task + made], pa.int64()), *columns, *held_bytes], ["block", "ids", "text_keys", "n", "set_keys", "marks", "sizes", "keys"])
 
         for batch in batches:
-            n, set_keys, listed = [], [], []
+            n, set_keys, marks, listed = [], [], [], []
             for s in shingle_sets(batch["text"], words):
                 n.append(len(s))
                 set_keys.append(int(mix(s * np.uint64(BASE)).sum(keepdims=True).view(np.int64)[0]) if len(s) else None)
+                odd = np.bincount((s % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) % 2
+                marks.append(np.packbits(odd.astype(bool)).tobytes())
                 listed.append(keys(s))
                 entries += sum(map(len, listed[-1]))
             if n:
-                held.append((batch["doc_id"], batch["text_key"], n, set_keys, listed))
+                held.append((batch["doc_id"], batch["text_key"], n, set_keys, marks, listed))
             if entries >= BLOCK_ENTRIES:
                 yield block()
                 made, held, entries = made + 1, [], 0
@@ -96,9 +103,10 @@ def _set_bytes(words: int):
 
 
 def _regions(blocks: DataFrame, percent: int) -> DataFrame:
-    """Rows (region, doc, n, central): a set among its region's; regions have two sets or more.
+    """Rows (region, doc, n, central, size): a set among its region's ``size``, which are two or more.
 
     ``central`` counts the regions of a set; one with few shingles of its own has many.
+    Two sets that are alone in a region and too unequal in size to be linked are left out.
     """
 
     def listed(row):
@@ -129,8 +137,48 @@ def _regions(blocks: DataFrame, percent: int) -> DataFrame:
     totals = corpus_totals(blocks.select("block", "keys"), listed, entries // 8, RANGE_ENTRIES)
     held = blocks.select("block", "n", "set_keys", "sizes", "keys").groupBy("block").cogroup(totals.select("block", "kind", "part", "totals").groupBy("block"))
     met = held.applyInArrow(placed, "region long, doc long, n int, central long").distinct().checkpoint()
-    several = met.groupBy("region").agg((F.min("doc") != F.max("doc")).alias("several")).where("several").select("region")
-    return met.join(several, "region", "left_semi")
+    regions = met.groupBy("region").agg(F.count("*").alias("size"), F.min("n").alias("least"), F.max("n").alias("most"))
+    return met.join(regions.where((F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("least") >= percent * F.col("most"))).select("region", "size"), "region")
+
+
+def _with_partners(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The members (region, doc, n, central) that can have a link inside their region.
+
+    Linked sets differ in few shingles, and their marks in no more bits than that.  In
+    small regions all marks are compared; in larger ones every member stays.
+    """
+
+    def kept(batches):
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            region = rows["region"].to_numpy()
+            # the last region may go on in the next batch
+            whole = int(np.searchsorted(region, region[-1])) if len(region) else 0
+            yield from chosen(rows.slice(0, whole))
+            rest = rows.slice(whole)
+        if rest is not None:
+            yield from chosen(rest)
+
+    def chosen(rows: pa.Table):
+        if not len(rows):
+            return
+        region, n = rows["region"].to_numpy(), rows["n"].to_numpy().astype(np.int64)
+        marks = np.frombuffer(b"".join(rows["mark"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        partner = np.zeros(len(rows), bool)
+        for apart in range(1, len(rows)):
+            a = np.flatnonzero(region[apart:] == region[:-apart])
+            if not len(a):
+                break
+            b = a + apart
+            differ = np.maximum(np.bitwise_count(marks[a] ^ marks[b]).sum(1, dtype=np.int64), abs(n[a] - n[b]))
+            near = differ * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
+            partner[a[near]] = partner[b[near]] = True
+        yield from rows.select(["region", "doc", "n", "central"]).filter(pa.array(partner)).to_batches()
+
+    small = members.where(F.col("size") <= SMALL_REGION).drop("size").join(marks, "doc").select("region", "doc", "n", "central", "mark")
+    small = small.repartition("region").sortWithinPartitions("region").mapInArrow(kept, "region long, doc long, n int, central long")
+    return small.union(members.where(F.col("size") > SMALL_REGION).drop("size"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -287,11 +335,12 @@ def join_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     spark, path, found = docs.sparkSession, fresh_path(docs.sparkSession, "shingles"), fresh_path(docs.sparkSession, "wanted")
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs.select("*", text_key).mapInArrow(
-        _cut(words, percent), f"block long, ids array<{kind}>, text_keys array<long>, n array<int>, set_keys array<long>, sizes array<binary>, keys array<binary>"
+        _cut(words, percent), f"block long, ids array<{kind}>, text_keys array<long>, n array<int>, set_keys array<long>, marks array<binary>, sizes array<binary>, keys array<binary>"
     ).write.parquet(path)
     blocks = spark.read.parquet(path)
     features = blocks.select(F.inline(F.arrays_zip(F.col("ids").alias("doc_id"), F.col("text_keys").alias("text_key"), "n", F.col("set_keys").alias("set_key"))))
-    members = _regions(blocks, percent).checkpoint()
+    marks = blocks.select(F.inline(F.arrays_zip(F.col("set_keys").alias("doc"), F.col("marks").alias("mark")))).where("doc is not null").dropDuplicates(["doc"])
+    members = _with_partners(_regions(blocks, percent).checkpoint(), marks, percent).checkpoint()
     # a written table, so that Spark knows its size when it chooses how to find the texts
     features.join(members.select(F.col("doc").alias("set_key")), "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key")).write.parquet(found)
     # a set has one text key here, so copies are dropped where the join has put them
