@@ -73,6 +73,13 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _new_folder(spark: SparkSession, table: str) -> str:
+    """An unused folder beside the table, for contents that will replace its own."""
+    *database, name = table.split(".")
+    home = spark.catalog.getDatabase(quote(database[0]) if database else spark.catalog.currentDatabase()).locationUri
+    return f"{home.rstrip('/')}/{name}.contents/{uuid.uuid4().hex}"
+
+
 def load_overwrite(df: DataFrame, table: str) -> LoadReport:
     """Replace the table's contents with the batch (creating the table if needed).
 
@@ -87,9 +94,7 @@ def load_overwrite(df: DataFrame, table: str) -> LoadReport:
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         raise ValueError(f"{table} has partitions; replace them one by one with overwrite_partition")
     counted, obs = _observed(df)
-    *database, name = table.split(".")
-    home = spark.catalog.getDatabase(quote(database[0]) if database else spark.catalog.currentDatabase()).locationUri
-    path = f"{home.rstrip('/')}/{name}.contents/{uuid.uuid4().hex}"
+    path = _new_folder(spark, table)
     counted.select(*[F.col(quote(f.name)).cast(f.dataType) for f in held.schema]).write.parquet(path)
     spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
     spark.catalog.refreshTable(quote(table))
@@ -132,23 +137,29 @@ def create_table_as(df: DataFrame, table: str) -> LoadReport:
     return _report(spark, table, obs.get["rows"])
 
 
-def overwrite_partition(df: DataFrame, table: str, column: str, value: dt.date) -> LoadReport:
-    """Replace one date partition of a partitioned table and keep every other one.
+def overwrite_partition(df: DataFrame, table: str, column: str, value: dt.date | dt.datetime) -> LoadReport:
+    """``switch_partition`` with a report on the whole table."""
+    return _report(df.sparkSession, table, switch_partition(df, table, column, value))
 
-    The static ``PARTITION (column = value)`` clause limits the overwrite to
-    that partition whatever the session's partition-overwrite mode is.
+
+def switch_partition(df: DataFrame, table: str, column: str, value: dt.date | dt.datetime) -> int:
+    """Replace one day's or time's partition of a partitioned table and keep every other one.
+
+    As in ``load_overwrite``, the rows go to a new folder and the partition is switched
+    to it in one step, so a stopped run leaves the old content.  Without rows the
+    partition is left empty.  Returns the number of rows written.
     """
     spark = df.sparkSession
-    data_cols = [c for c in spark.table(table).columns if c != column]
-    counted, obs = _observed(df.select(*data_cols))
-    view = f"_batch_{abs(hash((table, str(value))))}"
-    counted.createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {quote(table)} PARTITION ({column} = DATE'{value.isoformat()}') "
-        f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}"
-    )
-    spark.catalog.dropTempView(view)
-    return _report(spark, table, obs.get["rows"])
+    fields = [f for f in spark.table(table).schema if f.name != column]
+    counted, obs = _observed(df)
+    path = _new_folder(spark, table)
+    counted.select(*[F.col(quote(f.name)).cast(f.dataType) for f in fields]).write.parquet(path)
+    literal = f"TIMESTAMP'{value:%Y-%m-%d %H:%M:%S}'" if isinstance(value, dt.datetime) else f"DATE'{value.isoformat()}'"
+    # a new partition starts with its rows; one that exists is not touched by the first statement
+    spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS PARTITION ({quote(column)} = {literal}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {quote(table)} PARTITION ({quote(column)} = {literal}) SET LOCATION '{path}'")
+    spark.catalog.refreshTable(quote(table))
+    return obs.get["rows"]
 
 
 def create_view(spark: SparkSession, view: str, select_sql: str) -> str:

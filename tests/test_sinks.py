@@ -83,3 +83,25 @@ def test_incremental_movement_refresh_equals_full_build(spark):
     full = stock_movements(snap)
     got = spark.table(silver)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_a_stopped_partition_refresh_keeps_the_old_rows(spark):
+    layers = pipelines.Layers.fresh()
+    catalog.create_namespace(spark, layers.silver)
+    table = upserts.create_month_end_table(spark, f"{layers.silver}.month_end")
+    january, february = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    batch = lambda *rows: spark.createDataFrame(rows, "sku string, inventory_quantity long, update_time timestamp")
+    stored = lambda: sorted(tuple(r) for r in spark.table(table).select("sku", "inventory_quantity", "period_start").collect())
+    upserts.upsert_month_end(batch(("a", 5, dt.datetime(2024, 1, 9)), ("a", 7, dt.datetime(2024, 2, 3)), ("b", 1, None)), table)
+    before = [("a", 5, january), ("a", 7, february)]
+    assert stored() == before
+
+    stopped = spark.table(table).where(F.col("period_start") == january).withColumn(
+        "inventory_quantity", F.raise_error(F.lit("stopped while writing")).cast("long")
+    )
+    with pytest.raises(Exception, match="stopped while writing"):
+        catalog.overwrite_partition(stopped, table, "period_start", january)
+    assert stored() == before
+
+    upserts.upsert_month_end(batch(("a", 6, dt.datetime(2024, 1, 20)), ("b", 2, dt.datetime(2024, 1, 2))), table)
+    assert stored() == [("a", 6, january), ("a", 7, february), ("b", 2, january)]
