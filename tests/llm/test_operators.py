@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from stocklake.llm.fingerprints import fingerprint, likeness
+from stocklake.llm import neighbours
 from stocklake.llm.language import learn_languages
 from stocklake.llm.mixing import mix_sources
 from stocklake.llm.neighbours import link_embeddings
@@ -100,6 +101,18 @@ def test_links_of_a_large_loose_group_are_found(spark, size):
     assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum()
 
 
+def test_splits_learned_from_a_part_find_the_links_of_all(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE", 1000)
+    rng = np.random.default_rng(8)
+    unit = np.repeat(rng.standard_normal((1500, 32)), 3, 0) + rng.standard_normal((4500, 32)) / 5
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.9).sum(1) - 1
+    rare = [(9000, [1.0, 2.0]), (9001, [2.0, 4.1])]  # a length that the part may miss
+    found = link_embeddings(spark.createDataFrame(list(enumerate(unit.tolist())) + rare, "vec_id long, embedding array<double>")).toPandas()
+    found = found.sort_values("vec_id")["n_links"].to_numpy()
+    assert (found[:-2] <= expected).all() and found[:-2].sum() >= 0.999 * expected.sum() and found[-2:].tolist() == [1, 1]
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame(corpus(4, 40), DOCS)
     found = mix_sources(docs).toPandas()
