@@ -138,7 +138,7 @@ def load_warehouse_history(exports: DataFrame, layers: Layers) -> int:
     use_utc(spark)
     catalog.create_namespace(spark, layers.bronze)
     table = catalog.create_table(spark, f"{layers.bronze}.warehouse_history", WAREHOUSE_PERIODS)
-    found, stored = warehouse_periods(exports), spark.table(table)
+    found, stored = warehouse_periods(exports).checkpoint(), spark.table(table)
     changed = found.exceptAll(stored).union(stored.exceptAll(found)).select("warehouse_id").distinct().count()
     if changed:
         catalog.load_overwrite(found, table)

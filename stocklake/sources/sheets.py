@@ -50,12 +50,10 @@ def parse_exports(exports: DataFrame, folder: str = "product") -> DataFrame:
     files = exports.where(F.col("file_name").contains(f"/{folder}/"))
     text = F.regexp_replace(F.col("content"), r"^\uFEFF", "")
     lines = F.split(text, r"\r?\n", -1)
-    exploded = files.select(
-        "file_name",
-        capture_time("file_name").alias("captured_at"),
-        F.from_csv(lines[0], CELLS, CSV_OPTIONS).alias("_header"),
-        F.posexplode(lines).alias("_pos", "_line"),
-    ).where(F.col("_pos") >= 1)
+    # the header is taken before the lines become rows, so that no row splits or carries the whole text
+    split = files.select("file_name", capture_time("file_name").alias("captured_at"), lines.alias("_lines"))
+    headed = split.select("*", F.from_csv(F.col("_lines")[0], CELLS, CSV_OPTIONS).alias("_header"))
+    exploded = headed.select("file_name", "captured_at", "_header", F.posexplode("_lines").alias("_pos", "_line")).where(F.col("_pos") >= 1)
     cells = F.from_csv(F.col("_line"), CELLS, CSV_OPTIONS)
     parsed = exploded.select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_number"), "captured_at", "_header",

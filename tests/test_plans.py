@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from stocklake.operators.models import stockout_examples
+from stocklake.sources.sheets import parse_exports
 
 READINGS = "sku string, inventory_quantity long, update_time timestamp, load_id long"
 
@@ -12,6 +13,14 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lines_of_an_export_do_not_carry_its_text(spark):
+    files = spark.createDataFrame([("x/warehouse/w_20240101T000000Z.csv", "warehouse_id,country\r\nA, NL\n\nB,")], "file_name string, content string")
+    lines = parse_exports(files, "warehouse")
+    assert [(r.line_number, r.warehouse_id, r.country) for r in lines.collect()] == [(2, "A", "NL"), (4, "B", None)]
+    assert "content#" not in next(line for line in optimized(lines).splitlines() if "Generate posexplode" in line)
+
+
+
 def test_stockout_labels_match_all_pairs_without_joining_readings(spark):
     rng, start, hour = random.Random(5), dt.datetime(2024, 1, 1), 3600
     rows = [(rng.choice("ab"), rng.choice([0, 3, 4, None]), start + dt.timedelta(seconds=rng.randrange(0, 900) * hour), k) for k in range(120)]
