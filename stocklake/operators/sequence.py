@@ -6,8 +6,9 @@ task would carry a large share of the table.  ``with_neighbors`` instead:
 
 1. counts rows per key (a partial aggregate; only one row per key is
    shuffled) and calls a key *hot* when it has more than
-   ``rows_per_bucket`` rows.  Spark chooses how to join the table of hot
-   keys by its measured size;
+   ``rows_per_bucket`` rows.  There is at most one hot key for that many input
+   rows, so their table is broadcast: a join by shuffle would bring all
+   rows of a hot key together again;
 2. splits each hot key into time buckets of about ``rows_per_bucket`` rows
    (bucket = offset of the time from the key's first time, divided by a
    per-key width); other keys keep a single bucket;
@@ -106,7 +107,7 @@ def with_neighbors(
         F.greatest(F.lit(1), F.ceil(span * rows_per_bucket / F.col("_n"))).cast("bigint").alias("_h_w"),
     )
 
-    tagged = df.join(hot, _null_safe_on(df, hot, [(k, f"_h_{k}") for k in keys]), "left")
+    tagged = df.join(F.broadcast(hot), _null_safe_on(df, hot, [(k, f"_h_{k}") for k in keys]), "left")
     bucket = F.when(
         F.col("_h_w").isNotNull(),
         F.coalesce(F.floor((t_us - F.col("_h_t0")) / F.col("_h_w")), F.lit(-1)),
@@ -134,7 +135,7 @@ def with_neighbors(
 
     windowed = window_values(tagged, keys + ["_bucket"])
     on = _null_safe_on(windowed, carry, [(k, f"_e_{k}") for k in keys] + [("_bucket", "_e_bucket")])
-    joined = windowed.join(carry, on & windowed["_hot"], "left")
+    joined = windowed.join(F.broadcast(carry), on & windowed["_hot"], "left")
     fixes = {}
     for c in prev:
         fixes[f"prev_{c}"] = F.when(

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from stocklake.operators.models import stockout_examples
+from stocklake.operators.sequence import with_neighbors
 from stocklake.sources.sheets import parse_exports
 
 READINGS = "sku string, inventory_quantity long, update_time timestamp, load_id long"
@@ -20,6 +21,17 @@ def test_lines_of_an_export_do_not_carry_its_text(spark):
     assert "content#" not in next(line for line in optimized(lines).splitlines() if "Generate posexplode" in line)
 
 
+def test_frequent_keys_are_not_brought_together_by_a_join(spark):
+    rows = spark.createDataFrame([("a", k) for k in range(40)], "sku string, k long").selectExpr("sku", "k", "timestamp_seconds(k) AS t")
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_neighbors(rows, ["sku"], "t", prev=["k"], next=["k"], rows_per_bucket=5)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.k for r in found.where("prev_k = k - 1 OR next_k = k + 1").collect()) == list(range(40))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+
 
 def test_stockout_labels_match_all_pairs_without_joining_readings(spark):
     rng, start, hour = random.Random(5), dt.datetime(2024, 1, 1), 3600
