@@ -133,3 +133,9 @@ def test_empty_tables_give_empty_results(spark):
     a_file, b_file = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     assert not spelling.group_spellings(spelling.count_words(none)).collect()
     assert not scoring.score_texts(none, F.lit(True)).collect() and not alignment.align_texts(none, a_file, b_file).collect()
+
+
+def test_scores_use_three_words_unless_told_otherwise(spark):
+    docs = spark.createDataFrame(corpus(["a b c", "a b c", "x b d", "x b d", "a b d"]), DOCS)
+    score = lambda **order: [r.score for r in scoring.score_texts(docs, F.lit(True), weight=1.0, **order).orderBy("doc_id", "score").collect()]
+    assert score() == score(order=3) != score(order=2)
