@@ -48,6 +48,30 @@ def test_a_late_reading_reaches_the_later_day(spark):
     assert found == {1: 3, 2: 5}
 
 
+def test_a_daily_run_starts_from_the_day_before(spark, monkeypatch):
+    layers, written, write = Layers.fresh(), [], catalog.overwrite_partition
+    catalog.create_namespace(spark, layers.silver)
+    table = upserts.create_closing_table(spark, f"{layers.silver}.closing")
+    monkeypatch.setattr(catalog, "overwrite_partition", lambda df, *to: written.append(df.inputFiles()) or write(df, *to))
+
+    def run(readings, day):
+        """Whether the run read an earlier day's closing stock; its rows must be those of the whole history."""
+        upserts.refresh_daily_closing(spark.createDataFrame(readings, SCHEMA), table, dt.date(2024, 1, day))
+        latest = {}
+        for sku, q, t, _ in readings:
+            if t < at(day + 1):
+                latest[sku] = max(latest.get(sku, (t, q)), (t, q))
+        assert {r.sku: (r.as_of, r.inventory_quantity) for r in spark.table(table).where(f"day(run_date) = {day}").collect()} == latest
+        return bool(written[-1])
+
+    readings = [("A-1", 3, at(1, 1), 1), ("B-1", 4, at(1, 2), 1), ("A-1", 8, at(3, 1), 1)]
+    assert not run(readings, 1)
+    readings += [("B-1", 7, at(1, 9), 2), ("A-1", 2, at(2), 2)]  # one of them late
+    assert run(readings, 2) and run(readings, 4) and run(readings, 2) and run(readings, 1)
+    assert not run(readings[1:], 3)  # a reading was taken out of the history
+    assert not run([*readings[1:], ("C-1", 1, at(1), 1)], 3)  # and one put into an old load
+
+
 def test_export_keeps_cells_as_they_are(spark, tmp_path):
     cells = [(" padded ", 'a "quoted", cell'), ("two\nlines", None), ("no-break ", "x")]
     export_csv(spark.createDataFrame(cells, "a string, b string").repartition(3), str(tmp_path / "out"))
