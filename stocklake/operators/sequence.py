@@ -20,6 +20,9 @@ task would carry a large share of the table.  ``with_neighbors`` instead:
 
 Buckets follow the primary time order, so rows tied in time always share a
 bucket and the tiebreak columns order them as in a plain window.
+
+Tasks sort their rows in memory, so the number of shuffle partitions decides how
+much a task holds (``split_shuffles``).
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocklake.session import split_shuffles
+
 ROWS_PER_BUCKET_CONF = "stocklake.skew.rowsPerBucket"
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
+DEFAULT_ROWS_PER_BUCKET = 100_000
 
 
 def rows_per_bucket_setting(df: DataFrame) -> int:
@@ -94,6 +99,7 @@ def with_neighbors(
     if not rows_per_bucket:
         return window_values(df, keys)
 
+    split_shuffles(df.sparkSession)
     t_us = F.unix_micros(F.col(time_col))
     stats = (
         df.groupBy(*keys)

@@ -26,3 +26,15 @@ def test_bucketed_equals_plain_window(spark):
     got = got.select("sku", "q", "t", "prev_q", "prev_t", "next_t")
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_shuffles_have_200_partitions_whatever_the_session_has(spark):
+    held = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 600)
+    try:
+        rows = spark.createDataFrame([("a", 1), ("a", 2)], "sku string, k int").withColumn("t", F.timestamp_seconds("k"))
+        found = with_neighbors(rows, ["sku"], "t", prev=["k"])
+        assert ", 600)" not in found._jdf.queryExecution().toString()
+        assert sorted(r.prev_k or 0 for r in found.collect()) == [0, 1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", held)
