@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -139,3 +140,11 @@ def test_scores_use_three_words_unless_told_otherwise(spark):
     docs = spark.createDataFrame(corpus(["a b c", "a b c", "x b d", "x b d", "a b d"]), DOCS)
     score = lambda **order: [r.score for r in scoring.score_texts(docs, F.lit(True), weight=1.0, **order).orderBy("doc_id", "score").collect()]
     assert score() == score(order=3) != score(order=2)
+
+
+def test_held_values_are_small_and_come_back():
+    for values in ([], [7], [1] * 10_000, [0, 3, 2**64 - 1]):
+        values = np.array(values, np.uint64)
+        for ordered in (False, True):
+            assert (blocks.grow(blocks.shrink(values, ordered), ordered) == values).all()
+            assert len(blocks.shrink(values, ordered)) < 500
