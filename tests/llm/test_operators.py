@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -214,3 +215,18 @@ def test_empty_tables_give_empty_results(spark):
     assert not assign_shards(none, "doc_id", [1.0]).collect()
     assert not link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect()
     assert not none.select(learn_languages(none).predict("text")).collect()
+
+
+def test_joining_texts_leaves_no_shuffle_files(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "/shuffle_" in name}
+
+    held = shuffles()
+    docs = spark.createDataFrame([(k, "one two three four five six seven" + " eight" * (k % 2)) for k in range(6)], "doc_id long, text string")
+    join_by_shingles(docs, 3, 60)
+    for _ in range(50):  # Spark deletes them in the background
+        if not (left := shuffles() - held):
+            break
+        time.sleep(0.1)
+    assert not left
