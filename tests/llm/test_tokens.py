@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,6 +28,18 @@ def test_chunks_join_to_the_ids_of_the_whole_text(name, monkeypatch):
         assert np.frombuffer(chunks.join(parts), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_decode_as_the_library_does(name):
+    spec = default_tokenizer(name)
+    plain = Tokenizer.from_file(spec)
+    ids = [plain.encode(t, add_special_tokens=False).ids for t in TEXTS]
+    for rows in (ids, [*ids, [5, 10**6, 7]], [[]], []):
+        column = pa.array([None, *(np.array(r, "<u4").tobytes() for r in rows)], pa.binary())
+        expected = [None, *(plain.decode(r, skip_special_tokens=False) for r in rows)]
+        assert encoding.decoded_texts(column, TextEncoder(tokenizer_spec(spec))).to_pylist() == expected
+        assert encoding.decoded_texts(column[1:], TextEncoder(tokenizer_spec(spec))).to_pylist() == expected[1:]
+
+
 def test_ids_pack_into_the_fewest_bits():
     for bits in (1, 7, 16, 17, 31):
         ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001).astype("<u4")
