clean_stock_history: spare most readings the text patterns

Symptom: Silver and quarantine are each worked out from the whole history, and both passes spent most of their CPU time on text patterns: the padding of every SKU was removed twice, and every SKU was split three times.
Evidence: On 9.1 million readings the silver pass took 37 and the quarantine pass 30 seconds of JVM CPU, against 22 for grouping and writing the silver rows.
Fix: A SKU without padding at its ends is taken as it is, and one pattern tells usable rows, so only the others are taken apart to find the reason. Both passes still read the history, 35.9 million rows read in all.
Effect: at 1 GB of input CPU 1702 -> 1261 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 8434 -> 6124 s, shuffle 14.41 -> 14.41 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 23.82 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1630 -> 1248 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklake.functions import clean_text
+from stocklake.functions import clean_text, warehouse_part
+
+#: What ``clean_text`` removes from the ends of a text, and the line ends before which it also does.
+_EDGE_CHARACTERS = " \t\n\x0b\f\r\u00a0\ufeff\x85\u2028\u2029"
 
 
 def clean_key(key: Column | str) -> Column:
-    """The key without white space and no-break spaces at its ends, in capitals."""
-    return F.upper(clean_text(key))
+    """The key without white space and no-break spaces at its ends, in capitals.
+
+    Only keys that begin or end with such a character go through the patterns of ``clean_text``.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    clean = (key != "") & (F.btrim(key, F.lit(_EDGE_CHARACTERS)) == key)
+    return F.upper(F.when(clean, key).otherwise(clean_text(key)))
 
 
 def checked_readings(snapshots: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -19,18 +27,21 @@ def checked_readings(snapshots: DataFrame, warehouses: DataFrame) -> DataFrame:
     A usable SKU is a known warehouse id, one hyphen and a number, with a quantity of 0 or more.
     """
     known = warehouses.select(clean_key("warehouse_id").alias("_warehouse")).where("_warehouse is not null").distinct()
+    rows = snapshots.withColumn("clean_sku", clean_key("sku"))
+    rows = rows.join(known, warehouse_part("clean_sku") == F.col("_warehouse"), "left")
     parts = F.split("clean_sku", "-")
-    rows = snapshots.withColumn("clean_sku", clean_key("sku")).withColumn("_part", parts[0])
-    rows = rows.join(known, F.col("_part") == F.col("_warehouse"), "left")
+    # one pattern tells usable rows, so that only the others are taken apart
+    usable = F.col("clean_sku").rlike("^[^-]*-[0-9]+$") & F.col("_warehouse").isNotNull() & (F.col("inventory_quantity") >= 0)
     reason = (
-        F.when(F.col("clean_sku").isNull(), "no sku")
+        F.when(usable, None)
+        .when(F.col("clean_sku").isNull(), "no sku")
         .when(F.size(parts) != 2, "not one hyphen")
         .when(~parts[1].rlike("^[0-9]+$"), "product is not a number")
         .when(F.col("_warehouse").isNull(), "unknown warehouse")
         .when(F.col("inventory_quantity").isNull(), "no quantity")
         .when(F.col("inventory_quantity") < 0, "negative quantity")
     )
-    return rows.withColumn("reason", reason).drop("_part", "_warehouse")
+    return rows.withColumn("reason", reason).drop("_warehouse")
 
 
 def merged_readings(checked: DataFrame) -> DataFrame:
