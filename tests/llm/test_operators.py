@@ -16,7 +16,7 @@ from stocklake.llm.mixing import mix_sources
 from stocklake.llm.neighbours import link_embeddings
 from stocklake.llm.ngram_join import join_by_shingles
 from stocklake.llm.pseudonyms import Pseudonyms, pseudonymise
-from stocklake.llm.repeats import remove_repeats
+from stocklake.llm.repeats import _distinct, _repeated, remove_repeats
 from stocklake.llm.sharding import assign_shards
 
 DOCS = "doc_id long, text string, lang string, source string, row string"
@@ -76,6 +76,16 @@ def test_repeated_bytes_are_removed_exactly(spark):
     assert Counter(map(tuple, remove_repeats(spark.createDataFrame(rows, DOCS), span).collect())) == expected
 
 
+@pytest.mark.parametrize(("size", "others"), [(0, 0), (1, 0), (0, 9), (1, 9), (500, 0), (500, 300)])
+def test_repeated_names_are_those_counted_twice(size, others):
+    rng = np.random.default_rng(size + others)
+    names = rng.integers(0, 400, size).astype(np.uint64) << np.uint64(55)
+    elsewhere = np.sort(rng.integers(0, 400, others).astype(np.uint64) << np.uint64(55))
+    times, found = Counter(names.tolist()), set(elsewhere.tolist())
+    assert _repeated(names, elsewhere).tolist() == [times[x] > 1 or x in found for x in names.tolist()]
+    assert _distinct(names).tolist() == sorted(times)
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
